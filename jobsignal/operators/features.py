@@ -10,6 +10,7 @@ later reuse exactly the columns and fills the model was fitted with.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -272,7 +273,9 @@ class FeatureState:
 
     @property
     def lead_columns(self) -> list[str]:
-        return [f"lead_source_{v}" for v in self.lead_sources]
+        """Matrix column per fitted lead source; characters other than letters,
+        digits and '_' become '_' so the name is a plain identifier."""
+        return ["lead_source_" + re.sub(r"[^0-9a-zA-Z_]", "_", v) for v in self.lead_sources]
 
     @property
     def feature_names(self) -> list[str]:

@@ -1,28 +1,36 @@
 """Reproducible stratified train / test split.
 
 Within each category of n jobs the test set holds floor(share * n + 0.5) jobs:
-those with the smallest H(split salt, job_key), ties by job_key. The rank
-inside a category is a distributed running count (range partitions plus
-per-partition offsets), so four categories never mean four tasks.
+those with the smallest H(split salt, job_key), ties by job_key.
+
+H is uniform on 32 bits, so its top bits cut each category into equal hash
+buckets. Rows are ranked only inside their (category, bucket); a table of
+bucket sizes (at most categories x buckets rows, so bounded by construction
+and broadcast) supplies each bucket's offset within its category. No task
+holds more than one bucket of one category.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsignal.config import DEFAULT, TriageConfig
 from jobsignal.functions import hash32
-from jobsignal.operators.stats import running_totals
 
 
-def stratified_split(noisy: DataFrame, cfg: TriageConfig = DEFAULT, label: str = "noisy_category") -> DataFrame:
+def stratified_split(noisy: DataFrame, cfg: TriageConfig = DEFAULT, label: str = "noisy_category",
+                     bucket_bits: int = 10) -> DataFrame:
     """Add ``in_test`` to each row of ``noisy`` (job_key and ``label`` needed)."""
-    keys = noisy.select("job_key", label).withColumns({"_h": hash32(cfg.split_salt, "job_key"),
-                                                       "_one": F.lit(1)})
-    sizes = keys.groupBy(label).agg(F.count("*").alias("_n"))  # one row per category
-    ranked = running_totals(keys, [label], ["_h", "job_key"], ["_one"])
+    keys = noisy.select("job_key", label).withColumn("_h", hash32(cfg.split_salt, "job_key")) \
+                .withColumn("_b", F.shiftright("_h", 32 - bucket_bits))
+    sizes = keys.groupBy(label, "_b").agg(F.count("*").alias("_nb"))
+    before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(label, "_b", F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_off"),
+                           F.sum("_nb").over(Window.partitionBy(label)).alias("_n"))
+    in_bucket = Window.partitionBy(label, "_b").orderBy("_h", "job_key")
+    ranked = keys.withColumn("_r", F.row_number().over(in_bucket))
     test_n = F.floor(F.lit(cfg.test_share) * F.col("_n") + F.lit(0.5))
-    flags = ranked.join(F.broadcast(sizes), label, "left") \
-                  .select("job_key", (F.col("_one_cum") <= test_n).alias("in_test"))
+    flags = ranked.join(F.broadcast(offsets), [label, "_b"]) \
+                  .select("job_key", ((F.col("_off") + F.col("_r")) <= test_n).alias("in_test"))
     return noisy.join(flags, "job_key", "left")

@@ -1,11 +1,11 @@
 """Distributed order statistics: running totals, exact quantiles, gaps, correlation.
 
 A window partitioned by a handful of classes (four categories, two entity
-types) would run on a handful of tasks however large the data. Instead the rows
-are range-partitioned on (group, order key); each task computes its local
-running totals, and a small table of per-partition totals (one row per
-partition and group, so bounded by partitions + groups) supplies the offsets.
-Every step is an ordinary shuffle or a bounded broadcast.
+types) would run on a handful of tasks however large the data. Instead each
+group is cut into value buckets at approximate quantiles of the order key;
+running totals are taken inside (group, bucket) windows, and a small table of
+bucket totals (groups x buckets rows) supplies the offsets. Buckets are a
+function of the value, so every reader of the plan computes the same ones.
 """
 
 from __future__ import annotations
@@ -31,35 +31,49 @@ def _orders(order_cols, descending: bool) -> list[Column]:
     return [_order(c, descending) for c in cols]
 
 
-def range_partitioned(df: DataFrame, groups: Sequence[str], order_cols,
-                      descending: bool = False, partitions: int | None = None) -> DataFrame:
-    """Range-partition on (groups, order) and tag each row with its partition id.
+def with_buckets(df: DataFrame, groups: Sequence[str], order_col: str, buckets: int,
+                 descending: bool = False) -> DataFrame:
+    """Add ``_bk``: the rank of the row's value among per-group cut points.
 
-    Partition ids ascend with the range order, so a group's rows in partition
-    i all precede its rows in partition i + 1.
+    The cut points are approximate quantiles of ``order_col`` per group (one
+    sketch pass; groups x buckets values, broadcast). ``_bk`` is a function of
+    the value, monotone in the sort order, so equal values share a bucket and
+    every bucket holds about 1 / buckets of its group.
     """
-    p = _partitions(df, partitions)
-    keys = [F.col(g).asc() for g in groups] + _orders(order_cols, descending)
-    return df.repartitionByRange(p, *keys).withColumn("_pid", F.spark_partition_id())
+    groups = list(groups)
+    if buckets <= 1:
+        return df.withColumn("_bk", F.lit(0))
+    levels = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*groups).agg(
+        F.percentile_approx(F.col(order_col).cast("double"), F.array(*[F.lit(p) for p in levels]), 1000)
+         .alias("_cuts"))
+    v = F.col(order_col).cast("double")
+    ahead = (lambda x: x > v) if descending else (lambda x: x < v)
+    return df.join(F.broadcast(bounds), groups).withColumn("_bk", F.size(F.filter("_cuts", ahead))).drop("_cuts")
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order_cols, sum_cols: Sequence[str],
                    descending: bool = False, partitions: int | None = None) -> DataFrame:
     """Add ``<c>_cum``: the sum of ``c`` over the rows of the group up to and
     including this one in the given order. Rows must be unique on
-    (groups, order columns)."""
+    (groups, order columns); the first order column must be numeric.
+
+    Running sums are taken inside (group, bucket) windows; a table of bucket
+    totals (groups x buckets rows) supplies each bucket's offset.
+    """
     groups = list(groups)
-    r = range_partitioned(df, groups, order_cols, descending, partitions)
-    w = Window.partitionBy("_pid", *groups).orderBy(*_orders(order_cols, descending)).rowsBetween(
+    first = order_cols if isinstance(order_cols, str) else list(order_cols)[0]
+    b = with_buckets(df, groups, first, _partitions(df, partitions), descending)
+    w = Window.partitionBy(*groups, "_bk").orderBy(*_orders(order_cols, descending)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = r.withColumns({f"_{c}_loc": F.sum(c).over(w) for c in sum_cols})
-    part = r.groupBy("_pid", *groups).agg(*[F.sum(c).alias(f"_{c}_part") for c in sum_cols])
-    wo = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part.select("_pid", *groups, *[
+    local = b.withColumns({f"_{c}_loc": F.sum(c).over(w) for c in sum_cols})
+    part = b.groupBy(*groups, "_bk").agg(*[F.sum(c).alias(f"_{c}_part") for c in sum_cols])
+    wo = Window.partitionBy(*groups).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part.select(*groups, "_bk", *[
         F.coalesce(F.sum(f"_{c}_part").over(wo), F.lit(0)).alias(f"_{c}_off") for c in sum_cols])
-    out = local.join(offsets, ["_pid", *groups], "inner")
+    out = local.join(F.broadcast(offsets), [*groups, "_bk"], "inner")
     return out.withColumns({f"{c}_cum": F.col(f"_{c}_loc") + F.col(f"_{c}_off") for c in sum_cols}) \
-              .drop("_pid", *[f"_{c}_loc" for c in sum_cols], *[f"_{c}_off" for c in sum_cols])
+              .drop("_bk", *[f"_{c}_loc" for c in sum_cols], *[f"_{c}_off" for c in sum_cols])
 
 
 def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Sequence[float],
@@ -134,32 +148,42 @@ def approx_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Seque
 
 
 def consecutive_gaps(df: DataFrame, groups: Sequence[str], ts_col: str,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, max_group: int = 100_000) -> DataFrame:
     """Per group: n_events, mean and max gap in days between consecutive times.
 
-    Gaps inside a range partition come from ``lag``; the gap across a partition
-    boundary comes from the last time of one partition and the first of the
-    next, so a group spread over many partitions is never gathered in one task.
-    Null times are dropped; equal times give zero gaps.
+    Groups of at most ``max_group`` events take ``lag`` over one window
+    partition each. Larger groups are cut into value buckets first; gaps
+    inside a bucket come from ``lag`` and the gap across two neighbouring
+    buckets from the last time of one and the first of the next, so no task
+    holds a whole oversized group. Null times are dropped; equal times give
+    zero gaps; the mean gap is (last - first) / (n - 1).
     """
     groups = list(groups)
     ev = df.where(F.col(ts_col).isNotNull()).select(*groups, F.unix_micros(F.col(ts_col)).alias("_t"))
-    r = range_partitioned(ev, groups, "_t", partitions=partitions)
-    w = Window.partitionBy("_pid", *groups).orderBy("_t")
-    inner = r.withColumn("_gap", F.col("_t") - F.lag("_t").over(w)).groupBy(*groups).agg(
-        F.count("*").alias("n_events"), F.min("_t").alias("_first"), F.max("_t").alias("_last"),
-        F.max("_gap").alias("_max_inner"))
-    part = r.groupBy("_pid", *groups).agg(F.min("_t").alias("_pmin"), F.max("_t").alias("_pmax"))
-    wb = Window.partitionBy(*groups).orderBy("_pid")
-    bound = part.withColumn("_bgap", F.col("_pmin") - F.lag("_pmax").over(wb)) \
-                .groupBy(*groups).agg(F.max("_bgap").alias("_max_bound"))
-    out = inner.join(bound, groups, "left")
+    sizes = ev.groupBy(*groups).agg(F.count("*").alias("n_events"), F.min("_t").alias("_first"),
+                                    F.max("_t").alias("_last"))
+    small_keys = sizes.where(F.col("n_events") <= max_group).select(*groups)
+    big_keys = sizes.where(F.col("n_events") > max_group).select(*groups)
+    small = ev.join(small_keys, groups, "left_semi")
+    ws = Window.partitionBy(*groups).orderBy("_t")
+    small_max = small.withColumn("_gap", F.col("_t") - F.lag("_t").over(ws)) \
+                     .groupBy(*groups).agg(F.max("_gap").alias("_max"))
+    big = with_buckets(ev.join(big_keys, groups, "left_semi"), groups, "_t", _partitions(df, partitions))
+    wb = Window.partitionBy(*groups, "_bk").orderBy("_t")
+    inner = big.withColumn("_gap", F.col("_t") - F.lag("_t").over(wb)) \
+               .groupBy(*groups).agg(F.max("_gap").alias("_max_inner"))
+    part = big.groupBy(*groups, "_bk").agg(F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"))
+    across = part.withColumn("_bgap", F.col("_bmin") - F.lag("_bmax").over(Window.partitionBy(*groups).orderBy("_bk"))) \
+                 .groupBy(*groups).agg(F.max("_bgap").alias("_max_bound"))
+    big_max = inner.join(across, groups, "left").select(*groups, F.greatest("_max_inner", "_max_bound").alias("_max"))
+    maxes = small_max.unionByName(big_max)
+    out = sizes.join(maxes, groups, "left")
     day = F.lit(86_400_000_000.0)
     many = F.col("n_events") >= 2
     return out.select(
         *groups, F.col("n_events").cast("int").alias("n_events"),
         F.when(many, (F.col("_last") - F.col("_first")) / (F.col("n_events") - 1) / day).alias("mean_gap_days"),
-        F.when(many, F.greatest("_max_inner", "_max_bound") / day).alias("max_gap_days"))
+        F.when(many, F.col("_max") / day).alias("max_gap_days"))
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:

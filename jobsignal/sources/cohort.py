@@ -20,7 +20,7 @@ from jobsignal.sources.readers import Sources
 
 def cohort_filter(df: DataFrame, cohort_members: DataFrame) -> DataFrame:
     """Rows whose account_id equals (exactly) an account of the cohort."""
-    return df.join(cohort_members.select("account_id"), "account_id", "left_semi")
+    return df.join(cohort_members.select("account_id"), "account_id", "left_semi").select(*df.columns)
 
 
 @dataclass(frozen=True)
