@@ -38,7 +38,13 @@ CHILD_LOGS = (
 
 
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream a source folder (or file) with its declared schema."""
+    """Stream a source folder (or a single file) with its declared schema.
+
+    The file source watches folders; a single file is read through a glob on
+    its own name, which the source accepts.
+    """
+    if os.path.isfile(path):
+        path = path + "*"
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)

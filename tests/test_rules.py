@@ -109,8 +109,9 @@ def test_days_are_floored(spark):
 
 
 def test_noaction_money_is_zero(spark):
-    got = labels(spark, jobs=[job(job_id=1, status="Done")], quotes=[quote(job_id=1, issued_timestamp=ago(100),
+    got = labels(spark, jobs=[job(job_id=1, status="Paid")], quotes=[quote(job_id=1, issued_timestamp=ago(100),
                                                                              last_quote_event_ts=ago(100))])
+    assert got[1]["v1_rule"] == 18 and got[1]["v1_reasoning"] == "Job complete"
     assert got[1]["v1_category"] == "NoAction" and got[1]["v1_money_at_risk"] == Decimal("0.00")
 
 
