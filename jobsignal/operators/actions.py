@@ -175,3 +175,26 @@ def ghost_lead_nudges(st: DataFrame, min_age: int = 30) -> DataFrame:
                  & (F.col("days_since_created") >= min_age))
     return g.select("job_key", "account_id", "job_id", F.col("days_since_created").cast("int"),
                     F.lit("CreateQuote").alias("nudge_action"), F.lit("Quote").alias("nudge_entity"))
+
+
+MONEY_ACTIONS = ("ChasePayment", "SendInvoice", "CreateInvoice", "FollowUpQuote")
+
+
+def collection_priority(actions: DataFrame, st: DataFrame) -> DataFrame:
+    """Accounts ranked by money at risk on jobs whose next action moves money.
+
+    Counts jobs per money-moving action per account; accounts with none are
+    left out. Ranked 1..n by money descending, ties by account_id, with a
+    distributed running count (no single-task sort of all accounts).
+    """
+    from jobsignal.operators.stats import running_totals
+    m = with_money(actions.where(F.col("next_action_type").isin(*MONEY_ACTIONS)), st)
+    per = m.groupBy("account_id").agg(
+        F.count("*").alias("jobs"),
+        *[F.count_if(F.col("next_action_type") == a).alias(name) for a, name in zip(MONEY_ACTIONS, (
+            "chase_payment_jobs", "send_invoice_jobs", "create_invoice_jobs", "follow_up_quote_jobs"))],
+        F.coalesce(F.sum("_money"), F.lit(0)).cast("double").alias("money_at_risk"))
+    ranked = running_totals(per.withColumns({"_g": F.lit(0), "_one": F.lit(1), "_neg": -F.col("money_at_risk")}),
+                            ["_g"], ["_neg", "account_id"], ["_one"])
+    return ranked.select(F.col("_one_cum").cast("long").alias("rank"), "account_id", "jobs", "chase_payment_jobs",
+                         "send_invoice_jobs", "create_invoice_jobs", "follow_up_quote_jobs", "money_at_risk")

@@ -130,8 +130,8 @@ def train_classifier(train: DataFrame, state: FeatureState, C_value: float = 1.0
                      max_iter: int = 1000, tol: float = 1e-6, label: str = "noisy_category") -> TriageModel:
     """Fit the weighted multinomial model on the training rows of the matrix.
 
-    ``train`` holds the feature columns and ``label``; the scaled rows are
-    persisted for the iterations (MLlib makes one distributed pass per step).
+    ``train`` holds the feature columns and ``label``; MLlib makes one
+    distributed pass over its cached instance blocks per iteration.
     """
     from jobsignal.operators.rules import category_code
     cols = state.feature_names
@@ -143,7 +143,11 @@ def train_classifier(train: DataFrame, state: FeatureState, C_value: float = 1.0
     x = VectorAssembler(inputCols=cols, outputCol="_features").transform(x)
     meta = {"ml_attr": {"type": "nominal", "num_vals": len(C.CATEGORIES), "name": "_label"}}
     x = x.select("_features", "weight", category_code(F.col(label)).cast("double").alias("_label", metadata=meta))
-    x = x.persist()
+    # Cut the lineage first: every iteration is a job, and a long lazy plan
+    # behind the cached blocks makes each one slow to schedule. The rows go to
+    # the checkpoint folder; MLlib then caches its blocked instances once.
+    from jobsignal.session import materialize
+    x = materialize(x, "training_rows").persist()
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="weight",
                             family="multinomial", regParam=1.0 / (C_value * sum_w), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)

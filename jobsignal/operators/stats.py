@@ -76,15 +76,34 @@ def running_totals(df: DataFrame, groups: Sequence[str], order_cols, sum_cols: S
               .drop("_bk", *[f"_{c}_loc" for c in sum_cols], *[f"_{c}_off" for c in sum_cols])
 
 
+def _quantiles_by_counts(spark, vals: DataFrame, gtype, group_col: str, probs, groups) -> DataFrame:
+    """Exact quantiles from (group, value, count) rows with Spark's percentile
+    aggregate, whose buffer holds one entry per distinct value of a group."""
+    q = vals.groupBy("_g").agg(F.sum("_n").alias("n_values"),
+                               F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_n")).alias("_q"))
+    if groups is not None:
+        gdf = spark.createDataFrame([(g,) for g in groups], ["_g"]).select(F.col("_g").cast(gtype).alias("_g"))
+        q = gdf.join(q, "_g", "left").fillna({"n_values": 0})
+    pos = F.posexplode(F.array(*[F.lit(float(p)) for p in probs]))
+    return q.select("_g", "n_values", "_q", pos.alias("_i", "quantile")).select(
+        F.col("_g").alias(group_col), "quantile", F.col("n_values").cast("long").alias("n_values"),
+        F.when(F.col("n_values") > 0, F.element_at("_q", F.col("_i") + 1)).alias("value"))
+
+
 def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Sequence[float],
-                    groups: Sequence | None = None, partitions: int | None = None) -> DataFrame:
+                    groups: Sequence | None = None, partitions: int | None = None,
+                    max_distinct: int = 1_000_000) -> DataFrame:
     """Linear-interpolation quantiles per group, exactly.
 
     The value at position p * (n - 1) of the ascending non-null values,
     interpolating between neighbours (the median of an even count is the mean
     of the two middle values). Values are first counted per distinct value, so
-    the shuffle carries one row per (group, distinct value). ``groups`` lists
-    groups that must appear even with no values (value null, n_values 0).
+    the shuffle carries one row per (group, distinct value). When no group has
+    more than ``max_distinct`` distinct values (checked first, one small
+    aggregate), Spark's percentile aggregate finishes the job from those
+    counts; otherwise ranks come from bucketed running totals, so no task
+    holds a whole group. ``groups`` lists groups that must appear even with no
+    values (value null, n_values 0).
 
     Returns group_col, quantile, n_values, value (double).
     """
@@ -92,6 +111,9 @@ def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Sequen
     vals = (df.where(F.col(value_col).isNotNull())
               .select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v"))
               .groupBy("_g", "_v").agg(F.count("*").alias("_n")))
+    widest = vals.groupBy("_g").count().agg(F.max("count")).first()[0] or 0
+    if widest <= max_distinct:
+        return _quantiles_by_counts(spark, vals, df.schema[group_col].dataType, group_col, probs, groups)
     cum = running_totals(vals, ["_g"], "_v", ["_n"], partitions=partitions)
     cum = cum.withColumn("_first", F.col("_n_cum") - F.col("_n"))  # 0-based rank of first copy
     totals = vals.groupBy("_g").agg(F.sum("_n").alias("n_values"))

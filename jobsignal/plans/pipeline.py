@@ -64,12 +64,20 @@ class TriageRun:
 
     # -- stage 1: sources ---------------------------------------------------------
     def validate(self) -> dict[str, DataFrame]:
+        """Counts per source and the quarantined rows (with their source name)."""
         def build():
-            report, quarantine, valid = validation_counts(self.spark, self.sf_dir)
-            return {"validation_report": report, "quarantine": quarantine,
-                    **{f"valid_{n}": df for n, df in valid.items()}}
+            report, quarantine, _ = validation_counts(self.spark, self.sf_dir)
+            return {"validation_report": report, "quarantine": quarantine}
         return self.runner.run("validate", build)
 
+    def valid_rows(self) -> dict[str, DataFrame]:
+        """A copy of each source's valid rows, for consumers that want them split."""
+        def build():
+            _, _, valid = validation_counts(self.spark, self.sf_dir)
+            return {f"valid_{n}": df for n, df in valid.items()}
+        self.validate()
+        return self.runner.run("valid_rows", build)
+
     def extract(self) -> dict[str, DataFrame]:
         def build():
             from jobsignal.sources.readers import load_sources
@@ -212,7 +220,7 @@ def read_stage_rows(spark: SparkSession, runner: StageRunner, stage: str) -> dic
 
 def read_sources_validated(spark, sf_dir):
     run = TriageRun(spark, sf_dir)
-    run.validate()
+    run.valid_rows()
     return run.runner.table("validation_report")
 
 

@@ -27,7 +27,7 @@ from jobsignal.operators.split import stratified_split as _split
 from jobsignal.operators.stats import pearson
 from jobsignal.sources import current as CUR
 from jobsignal.sources.cohort import Curated, cohort_filter, curate
-from jobsignal.session import prepare
+from jobsignal.session import materialize, prepare
 from jobsignal.sources.readers import Sources, load_sources
 
 
@@ -59,6 +59,12 @@ class Triage:
     def st(self) -> DataFrame:
         return S.job_state(self.cur, self.cfg)
 
+    @cached_property
+    def st_fixed(self) -> DataFrame:
+        """The job state written once to the checkpoint folder, for consumers
+        that pass over it several times (fitted values, the matrix, the model)."""
+        return materialize(self.st, "job_state")
+
     @cached_property
     def labels(self) -> DataFrame:
         return _labels(self.st, self.cfg)
@@ -77,11 +83,12 @@ class Triage:
 
     @cached_property
     def state(self) -> FE.FeatureState:
-        return FE.fit_feature_state(self.st, self.cfg)
+        return FE.fit_feature_state(self.st_fixed, self.cfg)
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return FE.feature_matrix(self.st, self.fe_account, self.state, self.noisy)
+        noisy = _noise(_labels(self.st_fixed, self.cfg), self.cfg)
+        return FE.feature_matrix(self.st_fixed, self.fe_account, self.state, noisy)
 
     @cached_property
     def fixture(self) -> DataFrame:
@@ -508,3 +515,14 @@ def urgent_worklist(spark, sf_dir):
 
 def ghost_lead_nudges(spark, sf_dir):
     return A.ghost_lead_nudges(_t(spark, sf_dir).st)
+
+
+def collection_priority_by_account(spark, sf_dir):
+    """Accounts ranked by the money at risk on jobs whose next action moves
+    money (chase a payment, send or create an invoice, follow up a quote).
+
+    Runs on the stand-in scores like the other recommendation jobs; a
+    production run passes the model's scores to ``actions.collection_priority``.
+    """
+    t = _t(spark, sf_dir)
+    return A.collection_priority(A.next_best_action(t.fixture, t.st), t.st)

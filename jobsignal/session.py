@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +75,15 @@ def workspace(spark: SparkSession, job: str, *parts: str) -> str:
     path = os.path.join(checkpoint_root(spark), "jobsignal", job, tag)
     os.makedirs(path, exist_ok=True) if "://" not in path else None
     return path
+
+
+def materialize(df, label: str = "table"):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    This cuts the lineage in one pass (a reliable RDD checkpoint would compute
+    the plan twice), and the columnar copy keeps column pruning for readers.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "jobsignal", "materialized", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

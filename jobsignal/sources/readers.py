@@ -48,8 +48,10 @@ def read_source(spark: SparkSession, base_dir: str, name: str, fmt: str = "parqu
     if fmt == "parquet":
         return check_schema(spark.read.parquet(path), name)
     if fmt == "csv":
-        return (spark.read.schema(SCHEMAS[name]).option("header", True)
-                .option("mode", "FAILFAST").csv(path))
+        from jobsignal.sources.writers import CSV_TIMESTAMP_FORMAT
+        return (spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "FAILFAST")
+                .option("timestampFormat", CSV_TIMESTAMP_FORMAT).option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False).csv(path))
     raise ValueError(f"unsupported format {fmt}")
 
 

@@ -29,12 +29,13 @@ def test_running_totals_match_cumsum(spark, parts):
     assert got == {(g, o): c for g, o, c in zip(pdf.g, pdf.o, pdf.c)}
 
 
-@pytest.mark.parametrize("parts", [2, 8])
-def test_exact_quantiles_match_numpy(spark, parts):
+@pytest.mark.parametrize("parts,max_distinct", [(2, 0), (8, 0), (8, 1_000_000)])
+def test_exact_quantiles_match_numpy(spark, parts, max_distinct):
     df, pdf = _frame(spark)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
     got = {(r["g"], r["quantile"]): (r["n_values"], r["value"])
-           for r in exact_quantiles(df, "g", "v", probs, groups=["hot", "a", "b", "c", "none"], partitions=parts).collect()}
+           for r in exact_quantiles(df, "g", "v", probs, groups=["hot", "a", "b", "c", "none"], partitions=parts,
+                                   max_distinct=max_distinct).collect()}
     for g in ["hot", "a", "b", "c"]:
         vals = pdf.loc[pdf.g == g, "v"].dropna().to_numpy()
         for p in probs:
