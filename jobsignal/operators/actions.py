@@ -30,8 +30,12 @@ def _action(t: str | None, e: str | None, reason: str) -> Column:
                     F.lit(reason).alias("next_action_reason"))
 
 
+def _on(flag: str) -> Column:
+    return F.col(flag) == 1
+
+
 def action_rule() -> Column:
-    on = lambda c: F.col(c) == 1
+    on = _on
     cat = F.col("predicted_category")
     return (F.when(cat == "NoAction", _action(None, None, "No action needed"))
             .when(on("has_overdue_invoice"), _action("ChasePayment", "Invoice", "Overdue invoice needs payment follow-up"))
@@ -65,16 +69,9 @@ def action_distribution(actions: DataFrame) -> DataFrame:
     return actions.groupBy("next_action_type").agg(F.count("*").alias("job_count"))
 
 
-def _per_category(df: DataFrame, col: str, order=C.DISPLAY_ORDER, **aggs) -> DataFrame:
-    parts = {f"n{i}": F.count_if(F.col(col) == c) for i, c in enumerate(order)}
-    for name, (expr) in aggs.items():
-        for i, c in enumerate(order):
-            parts[f"{name}{i}"] = expr(F.col(col) == c)
-    return df.agg(F.count("*").alias("_total"), *[e.alias(k) for k, e in parts.items()])
-
-
 def category_distribution(scores: DataFrame) -> DataFrame:
-    agg = _per_category(scores, "predicted_category")
+    agg = scores.agg(F.count("*").alias("_total"), *[
+        F.count_if(F.col("predicted_category") == c).alias(f"n{i}") for i, c in enumerate(C.DISPLAY_ORDER)])
     rows = F.array(*[F.struct(F.lit(i + 1).alias("display_order"), F.lit(c).alias("category"),
                               F.col(f"n{i}").alias("job_count")) for i, c in enumerate(C.DISPLAY_ORDER)])
     r = agg.select("_total", F.explode(rows).alias("r"))

@@ -147,7 +147,11 @@ def train_classifier(train: DataFrame, state: FeatureState, C_value: float = 1.0
     # behind the cached blocks makes each one slow to schedule. The rows go to
     # the checkpoint folder; MLlib then caches its blocked instances once.
     from jobsignal.session import materialize
-    x = materialize(x, "training_rows").persist()
+    x = materialize(x, "training_rows")
+    cap = train.sparkSession.sparkContext.defaultParallelism
+    if x.rdd.getNumPartitions() > cap:  # one task per core per iteration is enough
+        x = x.coalesce(cap)
+    x = x.persist()
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="weight",
                             family="multinomial", regParam=1.0 / (C_value * sum_w), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol)

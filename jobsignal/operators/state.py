@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobsignal import config as C
 from jobsignal.config import DEFAULT, TriageConfig
-from jobsignal.functions import contains_any, days_since, job_text, keyword_count, norm_status
+from jobsignal.functions import as_of_lit, contains_any, days_since, job_text, keyword_count, norm_status
 from jobsignal.sources.cohort import Curated
 
 KEY = ["account_id", "job_id"]
@@ -80,7 +80,6 @@ def invoice_facts(invoices: DataFrame) -> DataFrame:
 
 
 def appointment_facts(appointments: DataFrame, cfg: TriageConfig = DEFAULT) -> DataFrame:
-    from jobsignal.functions import as_of_lit
     return appointments.where(F.col("job_id").isNotNull()).groupBy(*KEY).agg(
         F.count("*").alias("appointment_count"),
         F.bool_or(F.contains(F.lower(F.coalesce(F.col("last_appt_event_type"), F.lit(""))),

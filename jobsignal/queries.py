@@ -36,7 +36,7 @@ class Triage:
     """Lazily built plans shared by the jobs over one set of sources."""
 
     spark: SparkSession
-    src: Sources
+    src: Sources | None
     cfg: TriageConfig = DEFAULT
 
     @classmethod
@@ -47,8 +47,8 @@ class Triage:
     @classmethod
     def from_curated(cls, spark: SparkSession, cur: Curated, cfg: TriageConfig = DEFAULT) -> "Triage":
         prepare(spark)
-        t = cls(spark, None, cfg)  # type: ignore[arg-type]
-        t.__dict__["cur"] = cur
+        t = cls(spark, None, cfg)
+        t.__dict__["cur"] = cur  # the curated tables stand in for the raw sources
         return t
 
     @cached_property
@@ -87,12 +87,16 @@ class Triage:
 
     @cached_property
     def matrix(self) -> DataFrame:
+        """The feature matrix, written once: training, correlations and
+        per-label means each pass over it."""
         noisy = _noise(_labels(self.st_fixed, self.cfg), self.cfg)
-        return FE.feature_matrix(self.st_fixed, self.fe_account, self.state, noisy)
+        return materialize(FE.feature_matrix(self.st_fixed, self.fe_account, self.state, noisy), "feature_matrix")
 
     @cached_property
     def fixture(self) -> DataFrame:
-        return M.fixture_scores(self.split)
+        """Stand-in scores, written once: the evaluation and recommendation
+        reports reach them through several branches of one plan."""
+        return materialize(M.fixture_scores(self.split), "fixture_scores")
 
     def training_matrix(self) -> DataFrame:
         return self.matrix.join(self.split.select("job_key", "noisy_category", "in_test"), "job_key")
