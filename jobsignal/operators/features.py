@@ -13,7 +13,7 @@ import json
 import re
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsignal import config as C
@@ -174,20 +174,19 @@ def lead_source_value(col: str = "lead_source") -> Column:
 
 
 def top_lead_sources(st: DataFrame, k: int = 5) -> DataFrame:
-    """The k commonest normalised lead sources, ties by name; rank 1..k."""
+    """The k commonest normalised lead sources, ties by name; rank 1..k.
+
+    The ranking window runs over the k rows left by the limit, so its single
+    partition is tiny.
+    """
     counts = st.groupBy(lead_source_value().alias("lead_source")).agg(F.count("*").alias("job_count"))
-    top = counts.orderBy(F.col("job_count").desc(), F.col("lead_source").asc()).limit(k)
+    order = (F.col("job_count").desc(), F.col("lead_source").asc())
+    top = counts.orderBy(*order).limit(k)
     return top.select(
-        F.row_number().over(_rank_window()).cast("int").alias("rank"), "lead_source", "job_count",
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "lead_source", "job_count",
         F.concat(F.lit("lead_source_"), F.col("lead_source")).alias("column_name"))
 
 
-def _rank_window():
-    from pyspark.sql import Window
-    # Over the k rows left by the limit, so the single window partition is tiny.
-    return Window.orderBy(F.col("job_count").desc(), F.col("lead_source").asc())
-
-
 def lead_source_indicators(st: DataFrame, lead_sources: list[str]) -> DataFrame:
     """Long form: one row per job and top lead source, indicator 0/1.
 

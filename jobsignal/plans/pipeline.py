@@ -116,10 +116,10 @@ class TriageRun:
     def profiling(self) -> dict[str, DataFrame]:
         def build():
             t = self.triage()
-            fe = t.cur.fe_actions
-            return {"entity_coverage": P.entity_coverage(t.st), "ghost_leads": P.ghost_leads(t.st),
-                    "staleness_histogram": P.staleness_histogram(t.st),
-                    "conversion_funnel": P.conversion_funnel(t.st),
+            fe, st = t.cur.fe_actions, t.st_fixed
+            return {"entity_coverage": P.entity_coverage(st), "ghost_leads": P.ghost_leads(st),
+                    "staleness_histogram": P.staleness_histogram(st),
+                    "conversion_funnel": P.conversion_funnel(st),
                     "action_category_counts": P.action_category_counts(fe),
                     "account_activity_distribution": P.account_activity_distribution(fe),
                     "label_balance": P.label_balance(labels)}
@@ -130,8 +130,8 @@ class TriageRun:
     def features(self) -> dict[str, DataFrame]:
         def build():
             t = self.triage()
-            state = FE.fit_feature_state(t.st, self.cfg)
-            matrix = FE.feature_matrix(t.st, t.fe_account, state, labels)
+            state = t.state
+            matrix = FE.feature_matrix(t.st_fixed, t.fe_account, state, labels)
             names = state.feature_names
             return {"feature_matrix": matrix,
                     "feature_list": self.spark.createDataFrame(
@@ -183,16 +183,17 @@ class TriageRun:
     def recommendation(self, scores: DataFrame, stage: str) -> dict[str, DataFrame]:
         def build():
             t = self.triage()
+            st = t.st_fixed
             medians = self.feature_state().medians
-            final = A.final_output(scores, t.st, t.fe_account, medians)
-            actions = A.next_best_action(scores, t.st)
+            final = A.final_output(scores, st, t.fe_account, medians)
+            actions = A.next_best_action(scores, st)
             return {f"{stage}_final_output": final,
-                    f"{stage}_account_summary": A.account_summary(scores, t.st),
+                    f"{stage}_account_summary": A.account_summary(scores, st),
                     f"{stage}_action_distribution": A.action_distribution(actions),
                     f"{stage}_category_distribution": A.category_distribution(scores),
                     f"{stage}_rule_vs_model_counts": A.rule_vs_model_counts(scores),
-                    f"{stage}_money_by_category": A.money_by_category(scores, t.st),
-                    f"{stage}_actionable_money": A.actionable_money(scores, t.st)}
+                    f"{stage}_money_by_category": A.money_by_category(scores, st),
+                    f"{stage}_actionable_money": A.actionable_money(scores, st)}
         return self.runner.run(stage, build)
 
     def fixture(self) -> DataFrame:
