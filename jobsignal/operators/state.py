@@ -1,10 +1,11 @@
 """Job state: each cohort job with the facts its attached children show.
 
 Children are aggregated per (account_id, job_id) *before* they meet the jobs,
-one aggregate per child type, so two quotes and two invoices on one job never
-multiply each other. All four aggregates and the jobs are hash-partitioned on
-the same key, so the left joins reuse that partitioning. Flags and counts are
-coalesced right after the joins, so "no invoice" is false rather than null.
+in one aggregate over all four child types, so two quotes and two invoices on
+one job never multiply each other. The aggregate and the current jobs are both
+hash-partitioned on the job key, so the left join reuses that partitioning.
+Flags and counts are coalesced right after the join, so "no invoice" is false
+rather than null.
 """
 
 from __future__ import annotations
@@ -28,75 +29,94 @@ def _money(col: Column) -> Column:
     return F.coalesce(col, F.lit(0).cast("decimal(18,2)"))
 
 
-def quote_facts(quotes: DataFrame, cfg: TriageConfig = DEFAULT) -> DataFrame:
+def _quote_rows(quotes: DataFrame, cfg: TriageConfig) -> DataFrame:
     s = norm_status("quote_status")
-    sent = s.isin(*C.QUOTE_SENT)
-    approved = _true("is_approved")
-    open_q = sent & ~approved & ~_true("is_deleted")
-    age = days_since(F.coalesce(F.col("issued_timestamp"), F.col("last_quote_event_ts")), cfg.as_of)
+    return quotes.select(
+        *KEY, F.lit(1).alias("is_quote"), F.col("quote_id"),
+        s.alias("q_status"), _true("is_approved").alias("q_approved"), _true("is_deleted").alias("q_deleted"),
+        F.col("total").alias("q_total"), F.col("issued_timestamp").alias("q_issued"),
+        F.col("last_quote_event_ts").alias("q_last"), _true("job_is_demo").alias("q_demo"),
+        days_since(F.coalesce(F.col("issued_timestamp"), F.col("last_quote_event_ts")), cfg.as_of).alias("q_age"))
+
+
+def _invoice_rows(invoices: DataFrame) -> DataFrame:
+    return invoices.select(
+        *KEY, F.lit(1).alias("is_invoice"), norm_status("invoice_status").alias("i_status"),
+        F.col("paid_timestamp").alias("i_paid_ts"), _true("is_overdue").alias("i_overdue"),
+        F.col("total").alias("i_total"), F.col("last_invoice_event_ts").alias("i_last"))
+
+
+def _appointment_rows(appointments: DataFrame, cfg: TriageConfig) -> DataFrame:
+    return appointments.select(
+        *KEY, F.lit(1).alias("is_appointment"),
+        F.contains(F.lower(F.coalesce(F.col("last_appt_event_type"), F.lit(""))), F.lit("completed")).alias("a_completed"),
+        F.coalesce(F.col("start_date") > as_of_lit(cfg.as_of), F.lit(False)).alias("a_future"),
+        _true("job_is_demo").alias("a_demo"), F.col("last_appt_event_ts").alias("a_last"))
+
+
+def _estimate_rows(estimates: DataFrame) -> DataFrame:
+    return estimates.select(*KEY, F.lit(1).alias("is_estimate"), _true("job_is_demo").alias("e_demo"),
+                            F.col("last_estimate_event_ts").alias("e_last"))
+
+
+def child_facts(cur: Curated, cfg: TriageConfig = DEFAULT) -> DataFrame:
+    """Per (account_id, job_id): counts, flags, amounts and latest events of
+    its current children, from one aggregate over all four child types.
+
+    Each type contributes its own columns (the others are null there), so
+    every aggregate sees only its type's rows; one shuffle carries the partial
+    aggregates of all children.
+    """
+    rows = (_quote_rows(cur.quotes, cfg)
+            .unionByName(_invoice_rows(cur.invoices), allowMissingColumns=True)
+            .unionByName(_appointment_rows(cur.appointments, cfg), allowMissingColumns=True)
+            .unionByName(_estimate_rows(cur.estimates), allowMissingColumns=True)
+            .where(F.col("job_id").isNotNull()))
+    q_sent = F.col("q_status").isin(*C.QUOTE_SENT)
+    q_ever = F.col("q_status").isin(*C.QUOTE_EVER_SENT)
+    open_q = q_sent & ~F.col("q_approved") & ~F.col("q_deleted")
     lo, hi = cfg.warm_quote_days
     slo, shi = cfg.stale_quote_days
-    warm = open_q & age.between(lo, hi)
-    stale = open_q & age.between(slo, shi)
-    ever_sent = s.isin(*C.QUOTE_EVER_SENT)
-    return (quotes.where(F.col("job_id").isNotNull()).groupBy(*KEY).agg(
-        F.count("*").alias("quote_count"),
-        F.bool_or(sent).alias("has_sent_quote"),
-        F.bool_or(s.isin(*C.QUOTE_DRAFT)).alias("has_draft_quote"),
-        F.bool_or(approved).alias("has_approved_quote"),
-        F.bool_or(ever_sent).alias("has_ever_sent_quote"),
-        F.max("total").alias("max_quote_total"),
-        F.sum("total").alias("sum_quote_total"),
-        F.sum(F.when(sent & ~approved, _money(F.col("total")))).alias("sent_quote_amount"),
-        F.max("last_quote_event_ts").alias("last_quote_event_ts"),
-        F.max(F.when(ever_sent, F.col("issued_timestamp"))).alias("last_quote_sent_ts"),
+    warm = open_q & F.col("q_age").between(lo, hi)
+    stale = open_q & F.col("q_age").between(slo, shi)
+    i_sent = F.col("i_status").isin(*C.INVOICE_SENT)
+    i_paid = F.col("i_paid_ts").isNotNull() & F.col("is_invoice").isNotNull()
+    return rows.groupBy(*KEY).agg(
+        F.count("is_quote").alias("quote_count"),
+        F.bool_or(q_sent).alias("has_sent_quote"),
+        F.bool_or(F.col("q_status").isin(*C.QUOTE_DRAFT)).alias("has_draft_quote"),
+        F.bool_or("q_approved").alias("has_approved_quote"),
+        F.bool_or(q_ever).alias("has_ever_sent_quote"),
+        F.max("q_total").alias("max_quote_total"),
+        F.sum("q_total").alias("sum_quote_total"),
+        F.sum(F.when(q_sent & ~F.col("q_approved"), _money(F.col("q_total")))).alias("sent_quote_amount"),
+        F.max("q_last").alias("last_quote_event_ts"),
+        F.max(F.when(q_ever, F.col("q_issued"))).alias("last_quote_sent_ts"),
         F.count_if(open_q).alias("open_quote_count"),
-        F.min(F.when(warm, F.struct(F.col("quote_id"), age.alias("age")))).alias("_warm"),
-        F.min(F.when(stale, F.struct(F.col("quote_id"), age.alias("age")))).alias("_stale"),
-        F.bool_or(_true("job_is_demo")).alias("quote_is_demo"),
-    ).withColumn("warm_quote_age", F.col("_warm.age"))
-     .withColumn("stale_quote_age", F.col("_stale.age"))
-     .drop("_warm", "_stale"))
-
-
-def invoice_facts(invoices: DataFrame) -> DataFrame:
-    s = norm_status("invoice_status")
-    sent = s.isin(*C.INVOICE_SENT)
-    paid_ts = F.col("paid_timestamp").isNotNull()
-    overdue = _true("is_overdue")
-    return invoices.where(F.col("job_id").isNotNull()).groupBy(*KEY).agg(
-        F.count("*").alias("invoice_count"),
-        F.bool_or(sent).alias("has_sent_invoice"),
-        F.bool_or(s.isin(*C.INVOICE_DRAFT)).alias("has_draft_invoice"),
-        F.bool_or((s == "paid") | paid_ts).alias("has_settled_invoice"),
-        F.bool_or(paid_ts).alias("has_paid_invoice"),
-        F.bool_or(overdue).alias("has_overdue_invoice"),
-        F.max("total").alias("max_invoice_total"),
-        F.sum("total").alias("sum_invoice_total"),
-        F.sum(F.when(overdue, F.col("total"))).alias("overdue_amount"),
-        F.sum(F.when(sent & ~paid_ts, _money(F.col("total")))).alias("unpaid_invoice_amount"),
-        F.max("last_invoice_event_ts").alias("last_invoice_event_ts"),
-    )
-
-
-def appointment_facts(appointments: DataFrame, cfg: TriageConfig = DEFAULT) -> DataFrame:
-    return appointments.where(F.col("job_id").isNotNull()).groupBy(*KEY).agg(
-        F.count("*").alias("appointment_count"),
-        F.bool_or(F.contains(F.lower(F.coalesce(F.col("last_appt_event_type"), F.lit(""))),
-                             F.lit("completed"))).alias("has_completed_appointment"),
-        F.bool_or(F.coalesce(F.col("start_date") > as_of_lit(cfg.as_of), F.lit(False)))
-         .alias("has_future_appointment"),
-        F.bool_or(_true("job_is_demo")).alias("appointment_is_demo"),
-        F.max("last_appt_event_ts").alias("last_appt_event_ts"),
-    )
-
-
-def estimate_facts(estimates: DataFrame) -> DataFrame:
-    return estimates.where(F.col("job_id").isNotNull()).groupBy(*KEY).agg(
-        F.count("*").alias("estimate_count"),
-        F.bool_or(_true("job_is_demo")).alias("estimate_is_demo"),
-        F.max("last_estimate_event_ts").alias("last_estimate_event_ts"),
-    )
+        F.min(F.when(warm, F.struct(F.col("quote_id"), F.col("q_age").alias("age")))).alias("_warm"),
+        F.min(F.when(stale, F.struct(F.col("quote_id"), F.col("q_age").alias("age")))).alias("_stale"),
+        F.bool_or("q_demo").alias("quote_is_demo"),
+        F.count("is_invoice").alias("invoice_count"),
+        F.bool_or(i_sent).alias("has_sent_invoice"),
+        F.bool_or(F.col("i_status").isin(*C.INVOICE_DRAFT)).alias("has_draft_invoice"),
+        F.bool_or((F.col("i_status") == "paid") | i_paid).alias("has_settled_invoice"),
+        F.bool_or(i_paid).alias("has_paid_invoice"),
+        F.bool_or("i_overdue").alias("has_overdue_invoice"),
+        F.max("i_total").alias("max_invoice_total"),
+        F.sum("i_total").alias("sum_invoice_total"),
+        F.sum(F.when(F.col("i_overdue"), F.col("i_total"))).alias("overdue_amount"),
+        F.sum(F.when(i_sent & F.col("i_paid_ts").isNull(), _money(F.col("i_total")))).alias("unpaid_invoice_amount"),
+        F.max("i_last").alias("last_invoice_event_ts"),
+        F.count("is_appointment").alias("appointment_count"),
+        F.bool_or("a_completed").alias("has_completed_appointment"),
+        F.bool_or("a_future").alias("has_future_appointment"),
+        F.bool_or("a_demo").alias("appointment_is_demo"),
+        F.max("a_last").alias("last_appt_event_ts"),
+        F.count("is_estimate").alias("estimate_count"),
+        F.bool_or("e_demo").alias("estimate_is_demo"),
+        F.max("e_last").alias("last_estimate_event_ts"),
+    ).withColumn("warm_quote_age", F.col("_warm.age")) \
+     .withColumn("stale_quote_age", F.col("_stale.age")).drop("_warm", "_stale")
 
 
 _COUNTS = ("quote_count", "invoice_count", "appointment_count", "estimate_count", "open_quote_count")
@@ -114,12 +134,7 @@ def job_state(cur: Curated, cfg: TriageConfig = DEFAULT) -> DataFrame:
     Column pruning removes every aggregate a caller does not select, so the
     single wide definition costs only what each query reads.
     """
-    jobs = cur.jobs
-    st = (jobs
-          .join(quote_facts(cur.quotes, cfg), KEY, "left")
-          .join(invoice_facts(cur.invoices), KEY, "left")
-          .join(appointment_facts(cur.appointments, cfg), KEY, "left")
-          .join(estimate_facts(cur.estimates), KEY, "left"))
+    st = cur.jobs.join(child_facts(cur, cfg), KEY, "left")
     fills = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in _COUNTS}
     fills.update({c: F.coalesce(F.col(c), F.lit(False)) for c in _FLAGS})
     fills.update({c: _money(F.col(c)).cast("decimal(18,2)") for c in _AMOUNTS})

@@ -87,19 +87,27 @@ class Triage:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        """The feature matrix, written once: training, correlations and
-        per-label means each pass over it."""
         noisy = _noise(_labels(self.st_fixed, self.cfg), self.cfg)
-        return materialize(FE.feature_matrix(self.st_fixed, self.fe_account, self.state, noisy), "feature_matrix")
+        return FE.feature_matrix(self.st_fixed, self.fe_account, self.state, noisy)
+
+    @cached_property
+    def matrix_fixed(self) -> DataFrame:
+        """The feature matrix written once, for consumers that pass over it
+        several times (pairwise correlations after ranking, training)."""
+        return materialize(self.matrix, "feature_matrix")
 
     @cached_property
     def fixture(self) -> DataFrame:
-        """Stand-in scores, written once: the evaluation and recommendation
-        reports reach them through several branches of one plan."""
-        return materialize(M.fixture_scores(self.split), "fixture_scores")
+        return M.fixture_scores(self.split)
+
+    @cached_property
+    def fixture_fixed(self) -> DataFrame:
+        """Stand-in scores written once, for reports that reach them through
+        several branches of one plan (ROC curves and areas)."""
+        return materialize(self.fixture, "fixture_scores")
 
     def training_matrix(self) -> DataFrame:
-        return self.matrix.join(self.split.select("job_key", "noisy_category", "in_test"), "job_key")
+        return self.matrix_fixed.join(self.split.select("job_key", "noisy_category", "in_test"), "job_key")
 
     @cached_property
     def model(self) -> TriageModel:
@@ -364,7 +372,7 @@ def correlation_matrix_table(matrix: DataFrame, names: list[str], k: int = 15) -
 
 def correlation_matrix(spark, sf_dir):
     t = _t(spark, sf_dir)
-    return correlation_matrix_table(t.matrix, t.state.feature_names)
+    return correlation_matrix_table(t.matrix_fixed, t.state.feature_names)
 
 
 def features_by_label_table(matrix: DataFrame, names: list[str]) -> DataFrame:
@@ -458,11 +466,11 @@ def classification_report(spark, sf_dir):
 
 
 def roc_curve(spark, sf_dir):
-    return M.roc_curve(_t(spark, sf_dir).fixture)
+    return M.roc_curve(_t(spark, sf_dir).fixture_fixed)
 
 
 def roc_auc(spark, sf_dir):
-    return M.roc_auc(_t(spark, sf_dir).fixture)
+    return M.roc_auc(_t(spark, sf_dir).fixture_fixed)
 
 
 def rule_model_agreement(spark, sf_dir):
