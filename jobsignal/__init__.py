@@ -15,4 +15,4 @@ Every operator takes and returns Spark DataFrames; nothing is collected to the
 driver except small fitted values (medians, moments, top-k values, weights).
 """
 
-__version__ = "0.1.2"
+__version__ = "0.1.3"

@@ -136,11 +136,16 @@ class TriageRun:
             return {"feature_matrix": matrix,
                     "feature_list": self.spark.createDataFrame(
                         [(i + 1, n) for i, n in enumerate(names)], "position int, feature_name string"),
-                    "feature_state": self.spark.createDataFrame([(state.to_json(),)], "state string"),
-                    "target_correlation": target_correlation_table(matrix, names)}
+                    "feature_state": self.spark.createDataFrame([(state.to_json(),)], "state string")}
         labels = self.labels()
-        out = self.runner.run("features", build)
-        return out
+        return self.runner.run("features", build)
+
+    def feature_ranking(self) -> dict[str, DataFrame]:
+        """Correlations with the target, from the written matrix."""
+        def build():
+            names = self.feature_state().feature_names
+            return {"target_correlation": target_correlation_table(self.features()["feature_matrix"], names)}
+        return self.runner.run("feature_ranking", build)
 
     def feature_state(self) -> FE.FeatureState:
         return FE.FeatureState.from_json(self.features()["feature_state"].first()["state"])
@@ -160,11 +165,17 @@ class TriageRun:
             scored = model.score(tm).select(
                 "job_key", "account_id", "job_id", "status", F.col("noisy_category").alias("v1_category"),
                 "target", "in_test", "predicted_category", *M.PROB_COLUMNS, "confidence")
-            return {"scored_jobs": scored, "model_coefficients": model.coefficients(),
-                    "model_metadata": M.model_metadata(scored, len(state.feature_names), model.C)}
+            return {"scored_jobs": scored, "model_coefficients": model.coefficients()}
         labels = self.labels()
         return self.runner.run("modelling", build)
 
+    def model_metadata(self) -> DataFrame:
+        """The one-row model description, measured on the written scores."""
+        def build():
+            scored = self.modelling()["scored_jobs"]
+            return {"model_metadata": M.model_metadata(scored, len(self.feature_state().feature_names))}
+        return self.runner.run("model_metadata", build)["model_metadata"]
+
     def model(self) -> TriageModel:
         self.modelling()
         return TriageModel.load(self.spark, self.model_path())
@@ -204,7 +215,8 @@ class TriageRun:
 
     def end_to_end(self) -> DataFrame:
         self.profiling()
-        self.features()
+        self.feature_ranking()
+        self.model_metadata()
         scored = self.modelling()["scored_jobs"]
         n = len(self.feature_state().feature_names)
         self.evaluation(scored, "evaluation", n)
@@ -241,11 +253,13 @@ def profiling_report_job(spark, sf_dir):
 
 
 def feature_build_job(spark, sf_dir):
-    return TriageRun(spark, sf_dir).features()["feature_matrix"]
+    run = TriageRun(spark, sf_dir)
+    run.feature_ranking()
+    return run.features()["feature_matrix"]
 
 
 def model_training_job(spark, sf_dir):
-    return TriageRun(spark, sf_dir).modelling()["model_metadata"]
+    return TriageRun(spark, sf_dir).model_metadata()
 
 
 def model_evaluation_job(spark, sf_dir):
