@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobsignal.functions import utc_day_number
@@ -23,7 +24,8 @@ def _set(df):
 def _split_by_load_day(df, folder, parts=3):
     """Write ``df`` as ``parts`` files ordered by load time (one per slice)."""
     col = "loaded_at" if "loaded_at" in df.columns else "ingested_at"
-    tagged = df.withColumn("_slice", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(col, "account_id")))
+    # ntile over one ordered window is fine here: the test tables are tiny.
+    tagged = df.withColumn("_slice", F.ntile(parts).over(Window.orderBy(col, "account_id")))
     paths = []
     for i in range(1, parts + 1):
         p = os.path.join(folder, f"part{i}")
@@ -33,7 +35,7 @@ def _split_by_load_day(df, folder, parts=3):
 
 
 def _stage(paths, dest):
-    """Move the files of finished slices into the stream's source folder."""
+    """Link the files of finished slices into the stream's source folder."""
     os.makedirs(dest, exist_ok=True)
     for p in paths:
         for f in os.listdir(p):
