@@ -1,3 +1,13 @@
+-- Shared CTEs over the raw tables (DuckDB dialect), written from the job definitions:
+--   cur_*          current revision of every entity (highest entity_revision per key)
+--   cj, coh_*      current jobs, children and distinct actions of cohort accounts
+--   aq ai aa ae    children attached to a cohort job (same account_id and job_id)
+--   qa ia apa ea   per-job facts of each child type; js0 / js / jsi the job state
+--   labels*        first matching triage rule, category and reason text
+--   noisy*         seeded label noise; split the 70/30 stratified split
+--   fixture        deterministic stand-in scores; feat / actions the action flags and rules
+--   fe_acc         per-account front-end engagement
+-- Ages are floor((as-of - t) / 1 day) with as-of 2026-03-23 00:00 UTC (epoch 1774224000000000 us).
 WITH
 cm AS (SELECT DISTINCT account_id FROM cohort_members),
 cur_jobs AS (
