@@ -134,8 +134,11 @@ def train_classifier(train: DataFrame, state: FeatureState, C_value: float = 1.0
     distributed pass over its cached instance blocks per iteration.
     """
     from jobsignal.operators.rules import category_code
+    from jobsignal.session import materialize
     cols = state.feature_names
-    train = sentinel_fill(train, cols)
+    # Written once: the moments, the class weights, the row count and every
+    # iteration read this copy instead of re-running the plan behind it.
+    train = materialize(sentinel_fill(train, cols).select(*cols, label), "training_input")
     means, scales = fit_scaler(train, cols)
     weights = class_weights(train, label).select(F.col("category").alias(label), "weight")
     sum_w = float(train.count())  # balanced weights sum to the training row count
@@ -143,11 +146,6 @@ def train_classifier(train: DataFrame, state: FeatureState, C_value: float = 1.0
     x = VectorAssembler(inputCols=cols, outputCol="_features").transform(x)
     meta = {"ml_attr": {"type": "nominal", "num_vals": len(C.CATEGORIES), "name": "_label"}}
     x = x.select("_features", "weight", category_code(F.col(label)).cast("double").alias("_label", metadata=meta))
-    # Cut the lineage first: every iteration is a job, and a long lazy plan
-    # behind the cached blocks makes each one slow to schedule. The rows go to
-    # the checkpoint folder; MLlib then caches its blocked instances once.
-    from jobsignal.session import materialize
-    x = materialize(x, "training_rows")
     cap = train.sparkSession.sparkContext.defaultParallelism
     if x.rdd.getNumPartitions() > cap:  # one task per core per iteration is enough
         x = x.coalesce(cap)
