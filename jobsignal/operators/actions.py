@@ -162,7 +162,7 @@ def urgent_worklist(final: DataFrame) -> DataFrame:
     u = final.where(F.col("predicted_category") == "Urgent").select(
         "job_key", "account_id", "money_at_risk", "next_action_type", F.lit(1).alias("_one"))
     u = u.withColumn("_neg", -F.col("money_at_risk"))
-    ranked = running_totals(u.withColumn("_g", F.lit(0)), ["_g"], ["_neg", "job_key"], ["_one"])
+    ranked = running_totals(u, [], ["_neg", "job_key"], ["_one"])
     return ranked.select(F.col("_one_cum").cast("long").alias("rank"), "job_key", "account_id",
                          "money_at_risk", "next_action_type")
 
@@ -191,7 +191,7 @@ def collection_priority(actions: DataFrame, st: DataFrame) -> DataFrame:
         *[F.count_if(F.col("next_action_type") == a).alias(name) for a, name in zip(MONEY_ACTIONS, (
             "chase_payment_jobs", "send_invoice_jobs", "create_invoice_jobs", "follow_up_quote_jobs"))],
         F.coalesce(F.sum("_money"), F.lit(0)).cast("double").alias("money_at_risk"))
-    ranked = running_totals(per.withColumns({"_g": F.lit(0), "_one": F.lit(1), "_neg": -F.col("money_at_risk")}),
-                            ["_g"], ["_neg", "account_id"], ["_one"])
+    ranked = running_totals(per.withColumns({"_one": F.lit(1), "_neg": -F.col("money_at_risk")}),
+                            [], ["_neg", "account_id"], ["_one"])
     return ranked.select(F.col("_one_cum").cast("long").alias("rank"), "account_id", "jobs", "chase_payment_jobs",
                          "send_invoice_jobs", "create_invoice_jobs", "follow_up_quote_jobs", "money_at_risk")

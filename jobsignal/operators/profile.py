@@ -107,25 +107,22 @@ def account_activity_distribution(fe_actions: DataFrame, bins: int = 25) -> Data
     spark = fe_actions.sparkSession
     per = actions_per_account(fe_actions)
     stats = per.agg(F.min("n").alias("lo"), F.max("n").alias("hi"))
-    med = exact_quantiles(per.withColumn("_g", F.lit(1)), "_g", "n", [0.5])
-    flat = (F.col("hi") == F.col("lo"))
-    # lo / hi come from one aggregate row, attached to each account by a constant key.
-    per_k = per.withColumn("_k", F.lit(1))
-    stats_k = stats.withColumn("_k", F.lit(1))
-    b = per_k.join(F.broadcast(stats_k), "_k").select(
+    # One-row aggregates enter as scalar subqueries: evaluated once, no join.
+    lo_n, hi_n = stats.select("lo").scalar(), stats.select("hi").scalar()
+    med = exact_quantiles(per.withColumn("_g", F.lit(1)), "_g", "n", [0.5]).select("value").scalar()
+    flat = hi_n == lo_n
+    b = per.select(
         F.when(flat, F.lit((bins + 1) // 2))
-         .otherwise(F.least(F.lit(bins), F.floor((F.col("n") - F.col("lo")) * bins / (F.col("hi") - F.col("lo")))
-                            .cast("int") + 1)).alias("bin"))
+         .otherwise(F.least(F.lit(bins), F.floor((F.col("n") - lo_n) * bins / (hi_n - lo_n)).cast("int") + 1))
+         .alias("bin"))
     counts = b.groupBy("bin").agg(F.count("*").alias("account_count"))
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).withColumn("_k", F.lit(1))
-    g = grid.join(F.broadcast(stats_k), "_k", "left").join(
-        F.broadcast(med.select(F.lit(1).alias("_k"), F.col("value").alias("median_actions"))), "_k", "left")
-    lo = F.when(flat, F.col("lo") - 0.5).otherwise(F.col("lo").cast("double"))
-    w = F.when(flat, F.lit(1.0 / bins)).otherwise((F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    return g.join(counts, "bin", "left").select(
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    lo = F.when(flat, lo_n - 0.5).otherwise(lo_n.cast("double"))
+    w = F.when(flat, F.lit(1.0 / bins)).otherwise((hi_n - lo_n) / F.lit(float(bins)))
+    return grid.join(counts, "bin", "left").select(
         "bin", (lo + (F.col("bin") - 1) * w).alias("bin_start"), (lo + F.col("bin") * w).alias("bin_end"),
         F.coalesce(F.col("account_count"), F.lit(0)).cast("long").alias("account_count"),
-        F.col("median_actions").cast("double").alias("median_actions")).orderBy("bin")
+        med.cast("double").alias("median_actions")).orderBy("bin")
 
 
 def approx_account_activity_quantiles(fe_actions: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:

@@ -44,11 +44,13 @@ def with_buckets(df: DataFrame, groups: Sequence[str], order_col: str, buckets:
     if buckets <= 1:
         return df.withColumn("_bk", F.lit(0))
     levels = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*groups).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), F.array(*[F.lit(p) for p in levels]), 1000)
-         .alias("_cuts"))
+    sketch = F.percentile_approx(F.col(order_col).cast("double"), F.array(*[F.lit(p) for p in levels]), 1000)
     v = F.col(order_col).cast("double")
     ahead = (lambda x: x > v) if descending else (lambda x: x < v)
+    if not groups:  # one set of cut points: a scalar subquery, no join
+        cuts = df.agg(sketch).scalar()
+        return df.withColumn("_cuts", cuts).withColumn("_bk", F.size(F.filter("_cuts", ahead))).drop("_cuts")
+    bounds = df.groupBy(*groups).agg(sketch.alias("_cuts"))
     return df.join(F.broadcast(bounds), groups).withColumn("_bk", F.size(F.filter("_cuts", ahead))).drop("_cuts")
 
 
@@ -68,6 +70,7 @@ def running_totals(df: DataFrame, groups: Sequence[str], order_cols, sum_cols: S
         Window.unboundedPreceding, Window.currentRow)
     local = b.withColumns({f"_{c}_loc": F.sum(c).over(w) for c in sum_cols})
     part = b.groupBy(*groups, "_bk").agg(*[F.sum(c).alias(f"_{c}_part") for c in sum_cols])
+    # Over the bucket totals only (groups x buckets rows).
     wo = Window.partitionBy(*groups).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part.select(*groups, "_bk", *[
         F.coalesce(F.sum(f"_{c}_part").over(wo), F.lit(0)).alias(f"_{c}_off") for c in sum_cols])
