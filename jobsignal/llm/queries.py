@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsignal.llm import huffman, packing, token_counts
+from jobsignal.llm import huffman, jaccard, packing, token_counts
 from jobsignal.llm.store import Scratch
 
 
@@ -31,3 +31,8 @@ def compressed_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = huffman.write_token_files(table(spark, folder, "documents"), scratch.path("files"), scratch=scratch)
     scratch.drop("token-ids")
     return huffman.read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share three quarters of their five-word shingles."""
+    return jaccard.near_duplicates(table(spark, folder, "documents"))
