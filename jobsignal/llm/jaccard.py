@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsignal.llm.cells import cell_rows, search_cells, shared_cells
 from jobsignal.llm.components import components
 from jobsignal.llm.store import Scratch
 from jobsignal.llm.words import LOWER, MIX, chunks, mixed, split_words
@@ -94,19 +95,6 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, SIGNATURE)
 
 
-def cell_rows(sets: DataFrame) -> DataFrame:
-    """One row per set and cell: cell, node."""
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            cells = [np.frombuffer(x.as_buffer(), "<i8") for x in b.column(1)]
-            if cells:
-                node = np.repeat(b.column(0).to_numpy(), [len(x) for x in cells])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cells)), pa.array(node)], names=["cell", "node"])
-
-    return sets.select("node", "cells").mapInArrow(deal, "cell long, node long")
-
-
 class Tree:
     """R-tree of points, packed bottom-up: each level's boxes hold the coordinate maxima
     and the least set size of ``LEAF`` boxes of the level below."""
@@ -154,49 +142,26 @@ class Tree:
 
 def cell_candidates(members: DataFrame, percent: int) -> DataFrame:
     """Pairs a < b of nodes in one cell and different components that the tree lets
-    through. ``members``: cell, node, component, n_shingles, point, in_cell (rows of
-    the cell). A cell beyond ``CELL_BLOCK`` rows is dealt out as pairs of blocks."""
-    blocks = F.ceil(F.col("in_cell") / CELL_BLOCK).cast("int")
-    own = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "component", "node", "n_shingles", "point"
-    )
+    through. ``members``: cell, in_cell, node, component, n_shingles, point."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, group = [], None
-        for b in batches:
-            keys = np.stack([b.column(k).to_numpy() for k in range(3)], 1)
-            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
-            for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
-                if j == i:
-                    continue
-                if (now := tuple(keys[i])) != group:
-                    yield from found(held)
-                    held, group = [], now
-                held.append(b.slice(i, j - i))
-        yield from found(held)
-
-    def found(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if sum(map(len, held)) < 2:
-            return
-        rows = pa.Table.from_batches(held).combine_chunks()
-        own, part, node, size = (rows.column(k).to_numpy() for k in ("own", "component", "node", "n_shingles"))
+    def search(rows: pa.Table, left: int) -> Iterator[pa.RecordBatch]:
+        part, node, size = (rows[k].to_numpy() for k in ("component", "node", "n_shingles"))
         if part.min() == part.max():
             return
-        point = np.stack([np.frombuffer(x.as_buffer(), "<u4") for x in rows.column("point").chunk(0)])
-        order = np.lexsort((size, part, own))
-        own, part, node, size, point = own[order], part[order], node[order], size[order], point[order]
-        left = int(np.searchsorted(own, own[0], "right"))
-        a = Tree(point[:left], size[:left])
-        x, y = a.pairs(a if left == len(own) else Tree(point[left:], size[left:]), percent)
-        y = y if left == len(own) else y + left
-        keep = (part[x] != part[y]) & ((node[x] < node[y]) | (left < len(own)))
+        point = np.stack([np.frombuffer(x.as_buffer(), "<u4") for x in rows["point"].chunk(0)])
+        sides = []
+        for at in (np.arange(left), np.arange(left, len(rows)) if left < len(rows) else np.arange(left)):
+            at = at[np.lexsort((size[at], part[at]))]  # members of a component fill the same boxes
+            sides.append((at, Tree(point[at], size[at])))
+        (x, a), (y, b) = sides
+        i, j = a.pairs(b, percent)
+        x, y = x[i], y[j]
+        keep = (part[x] != part[y]) & ((node[x] < node[y]) | (left < len(rows)))
         x, y = node[x[keep]], node[y[keep]]
         if len(x):
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
-    by = ["cell", "i", "j"]
-    return dealt.repartition(*by).sortWithinPartitions(*by).mapInArrow(search, "a long, b long").distinct()
+    return search_cells(members, CELL_BLOCK, search, "a long, b long").distinct()
 
 
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -256,8 +221,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
     nodes = scratch.write(nodes, "nodes")
     points = nodes.join(sets.select("digest", F.col("doc_id").alias("node"), "n_shingles", "cells", "point"), ["digest", "node"])
     cells = scratch.write(cell_rows(points), "cells")
-    shared = cells.groupBy("cell").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("in_cell")).where("least < most")
-    members = scratch.write(cells.join(shared, "cell").select("cell", "node", "least", "in_cell"), "members")
+    members = scratch.write(cells.join(shared_cells(cells), "cell"), "members")
     scratch.drop("cells")
 
     wanted = id_filter(members.select(F.col("node").alias("id")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsignal.llm import huffman, jaccard, packing, token_counts
+from jobsignal.llm import huffman, jaccard, packing, token_counts, vector_dups
 from jobsignal.llm.store import Scratch
 
 
@@ -36,3 +36,8 @@ def compressed_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of texts that share three quarters of their five-word shingles."""
     return jaccard.near_duplicates(table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label with a cosine of 0.98 or more."""
+    return vector_dups.near_duplicate_vectors(table(spark, folder, "embeddings"))
