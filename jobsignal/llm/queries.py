@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsignal.llm import huffman, jaccard, packing, token_counts, vector_dups
+from jobsignal.llm import huffman, jaccard, packing, token_counts, vector_dups, warc
 from jobsignal.llm.store import Scratch
 
 
@@ -41,3 +41,10 @@ def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links and group among the vectors of its label with a cosine of 0.98 or more."""
     return vector_dups.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC files, read them back, and return what each record holds."""
+    scratch = Scratch(spark)
+    files = warc.write_warc(table(spark, folder, "pages"), scratch.path("warc"), scratch=scratch)
+    return warc.read_warc(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
