@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsignal.llm import huffman, jaccard, packing, token_counts, vector_dups, warc
+from jobsignal.llm import huffman, jaccard, language, packing, token_counts, vector_dups, warc
 from jobsignal.llm.store import Scratch
 
 
@@ -13,6 +13,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out_fold(column: str, folds: int, fold: int) -> Column:
+    """Whether a row belongs to the fold that models never learn from."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % folds == fold, F.lit(False))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in its training sequence, with a checksum of its ids."""
     packed = packing.pack_documents(table(spark, folder, "documents"))
@@ -48,3 +53,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     scratch = Scratch(spark)
     files = warc.write_warc(table(spark, folder, "pages"), scratch.path("warc"), scratch=scratch)
     return warc.read_warc(files).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned from four fifths of the documents."""
+    docs = table(spark, folder, "documents")
+    held_out = held_out_fold("doc_id", 5, 0)
+    model, langs = language.train_language_model(docs.where(~held_out))
+    return language.detect_language(docs, model, langs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
