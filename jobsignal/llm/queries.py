@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsignal.llm import huffman, jaccard, language, packing, token_counts, vector_dups, warc
+from jobsignal.llm import huffman, jaccard, language, packing, pii, token_counts, vector_dups, warc
+from jobsignal.llm.crf import Chain
+from jobsignal.llm.pii_examples import labelled_examples
 from jobsignal.llm.store import Scratch
 
 
@@ -61,3 +63,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = held_out_fold("doc_id", 5, 0)
     model, langs = language.train_language_model(docs.where(~held_out))
     return language.detect_language(docs, model, langs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of e-mail and IP addresses, card and phone numbers in each document."""
+    found = pii.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"), span_model(spark))
+    counts = [F.regexp_count("base_spans", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def span_model(spark: SparkSession) -> Chain:
+    """The personal-data model, trained from the labelled table that comes with the library."""
+    return pii.train_span_model(spark.createDataFrame(labelled_examples(), "text string, spans string"))
