@@ -140,9 +140,19 @@ class Tree:
         return a, b
 
 
+def first_shared(cells: pa.Array, x: np.ndarray, y: np.ndarray, cell: int) -> np.ndarray:
+    """Whether ``cell`` is the least cell that rows x and y share, for each pair."""
+    out = np.zeros(len(x), bool)
+    own = {i: np.frombuffer(cells[i].as_buffer(), "<i8") for i in np.union1d(x, y).tolist()}
+    for k, (i, j) in enumerate(zip(x.tolist(), y.tolist(), strict=True)):
+        out[k] = np.intersect1d(own[i], own[j])[0] == cell
+    return out
+
+
 def cell_candidates(members: DataFrame, percent: int) -> DataFrame:
     """Pairs a < b of nodes in one cell and different components that the tree lets
-    through. ``members``: cell, in_cell, node, component, n_shingles, point."""
+    through, each from the first cell that both lie in. ``members``: cell, in_cell,
+    node, component, n_shingles, cells, point."""
 
     def search(rows: pa.Table, left: int) -> Iterator[pa.RecordBatch]:
         part, node, size = (rows[k].to_numpy() for k in ("component", "node", "n_shingles"))
@@ -157,11 +167,12 @@ def cell_candidates(members: DataFrame, percent: int) -> DataFrame:
         i, j = a.pairs(b, percent)
         x, y = x[i], y[j]
         keep = (part[x] != part[y]) & ((node[x] < node[y]) | (left < len(rows)))
+        keep[keep] = first_shared(rows["cells"].chunk(0), x[keep], y[keep], rows["cell"][0].as_py())
         x, y = node[x[keep]], node[y[keep]]
         if len(x):
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
-    return search_cells(members, CELL_BLOCK, search, "a long, b long").distinct()
+    return search_cells(members, CELL_BLOCK, search, "a long, b long")
 
 
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -201,6 +212,17 @@ def id_filter(ids: DataFrame):
     return lambda column: maybe(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
 
 
+def central_neighbours(members: DataFrame) -> DataFrame:
+    """For each node, one neighbour to try first: a, b. The text that a group of near
+    copies derives from shares the most cells with them, so every cell puts its most
+    shared node forward, and a node takes the one that most of its cells put forward."""
+    shared = members.groupBy("node").agg(F.sum("in_cell").alias("shared"))
+    ranked = members.join(shared, "node")
+    centre = ranked.groupBy("cell").agg(F.max(F.struct("shared", "node")).alias("top")).select("cell", F.col("top.node").alias("b"))
+    votes = members.join(centre, "cell").where("node <> b").groupBy("node", "b").count()
+    return votes.groupBy(F.col("node").alias("a")).agg(F.expr("max_by(b, struct(count, -b))").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch: Scratch | None = None) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
 
@@ -210,10 +232,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
     reach. Null, empty and blank texts link with nothing. Rows with equal doc_id count
     as one document. A row with a null doc_id is returned with a null component_id.
 
-    Equal sets are one node from the start. The first round ties every node to the one
-    that it shares most cells with, so that a large group of near copies is joined by as
-    many comparisons as it has members; the tree then only searches cells that still
-    hold several components.
+    Equal sets are one node from the start. The first round compares every node
+    with the centre of its neighbourhood, so that a large group of near copies is joined
+    by as many comparisons as it has members; the tree then only searches cells that
+    still hold several components.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     sets = scratch.write(signatures(docs, width, percent), "sets")
@@ -221,20 +243,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
     nodes = scratch.write(nodes, "nodes")
     points = nodes.join(sets.select("digest", F.col("doc_id").alias("node"), "n_shingles", "cells", "point"), ["digest", "node"])
     cells = scratch.write(cell_rows(points), "cells")
-    members = scratch.write(cells.join(shared_cells(cells), "cell"), "members")
+    members = scratch.write(cells.join(shared_cells(cells), "cell").drop("least"), "members")
     scratch.drop("cells")
 
     wanted = id_filter(members.select(F.col("node").alias("id")))
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).where("node is not null").where(wanted("node"))
     texts = scratch.write(texts, "texts")
 
-    closest = members.where("node > least").groupBy("node", "least").count().groupBy("node").agg(F.expr("max_by(least, struct(count, -least))").alias("b"))
-    links = scratch.write(similar(closest.select(F.col("node").alias("a"), "b"), texts, width, percent), "links")
+    links = scratch.write(similar(central_neighbours(members), texts, width, percent), "links")
     joined = components(links, scratch, "joined")
 
     placed = members.join(joined.withColumnRenamed("id", "node"), "node", "left").select("cell", "node", "in_cell", F.coalesce("component", "node").alias("component"))
     mixed_cells = placed.groupBy("cell").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("cell")
-    open_members = placed.join(mixed_cells, "cell").join(points.select("node", "n_shingles", "point"), "node")
+    open_members = placed.join(mixed_cells, "cell").join(points.select("node", "n_shingles", "cells", "point"), "node")
     more = similar(cell_candidates(open_members, percent), texts, width, percent)
     joined = components(links.union(more), scratch, "components")
 
