@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsignal.llm.packing import with_end
-from jobsignal.llm.store import Scratch
+from jobsignal.llm.store import Scratch, one_task_each
 from jobsignal.llm.tokens import default_vocabulary, encoded, tokenizer
 
 MAGIC, HEAD = b"HTF1", struct.Struct("<6q")
@@ -248,4 +248,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("first_doc", "path").rowsBetween(Window.unboundedPreceding, -1)
     at = files.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"))
-    return at.repartition(F.col("path")).mapInArrow(read, DOCS).withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))
+    return one_task_each(at).mapInArrow(read, DOCS).withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,3 +51,10 @@ class Scratch:
                 self.made.discard(p)
                 where = self.spark._jvm.org.apache.hadoop.fs.Path(p)
                 where.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Deal a manifest out so that every file is read by a task of its own. Without a
+    fixed number of partitions, Spark would join such small rows into one task."""
+    numbered = files.withColumn("_n", F.row_number().over(Window.orderBy("path")) - 1)
+    return numbered.repartitionById(max(1, files.count()), "_n").drop("_n")

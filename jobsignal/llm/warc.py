@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsignal.llm.store import Scratch
+from jobsignal.llm.store import Scratch, one_task_each
 
 FILES = "path string, shard long, file int, records long, bytes long, first_page long, last_page long"
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -186,4 +186,4 @@ def read_warc(files: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
-    return files.select("path").repartition("path").mapInArrow(read, RECORDS)
+    return one_task_each(files.select("path")).mapInArrow(read, RECORDS)
