@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from jobsignal.llm.cells import cell_rows, search_cells, shared_cells
 from jobsignal.llm.components import components
+from jobsignal.llm.filters import BitFilter, without_ids
 from jobsignal.llm.store import Scratch
 from jobsignal.llm.words import LOWER, MIX, chunks, mixed, split_words
 
@@ -35,8 +35,6 @@ SMALL = 8
 #: Points that one task holds of a cell, at most twice; larger cells are cut into blocks.
 CELL_BLOCK = 2048
 LEAF = 32
-#: Bits of the filter that spares documents without any candidate a shuffle.
-FILTER_BITS = 1 << 24
 
 BOUNDS = np.array([((g << 64) + GROUPS - 1) // GROUPS for g in range(1, GROUPS)], np.uint64)
 SIGNATURE = "doc_id long, n_shingles long, digest binary, cells binary, point binary"
@@ -195,23 +193,6 @@ def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def id_filter(ids: DataFrame):
-    """A test of a long column: true for every id in ``ids`` and for few others. It has
-    ``FILTER_BITS`` bits however many ids there are; when full, it lets all rows pass."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    rows = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toPandas()
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    words[rows["word"].to_numpy(np.int64)] = rows["bits"]
-    sent = ids.sparkSession.sparkContext.broadcast(words.view(np.uint64))
-
-    @F.pandas_udf("boolean")
-    def maybe(bit):
-        bit = bit.to_numpy()
-        return pd.Series((sent.value[bit // 64] >> (bit % 64).astype(np.uint64)) & np.uint64(1) == 1)
-
-    return lambda column: maybe(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
-
-
 def central_neighbours(members: DataFrame) -> DataFrame:
     """For each node, one neighbour to try first: a, b. The text that a group of near
     copies derives from shares the most cells with them, so every cell puts its most
@@ -246,8 +227,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
     members = scratch.write(cells.join(shared_cells(cells), "cell").drop("least"), "members")
     scratch.drop("cells")
 
-    wanted = id_filter(members.select(F.col("node").alias("id")))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).where("node is not null").where(wanted("node"))
+    wanted = BitFilter(members.select(F.xxhash64("node")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).where("node is not null").where(wanted.test(F.xxhash64("node")))
     texts = scratch.write(texts, "texts")
 
     links = scratch.write(similar(central_neighbours(members), texts, width, percent), "links")
@@ -263,3 +244,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
     return sets.select("doc_id", "n_shingles", "digest").join(place, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch: Scratch | None = None) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the least
+    doc_id; of rows that repeat a doc_id, one stays. Rows with a null doc_id all stay."""
+    scratch = scratch or Scratch(docs.sparkSession)
+    found = scratch.write(near_duplicates(docs, width, percent, scratch).where("doc_id is not null"), "groups")
+    kept = without_ids(docs, found.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id")
+    repeated = scratch.write(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return without_ids(kept, repeated, "doc_id").select(docs.columns).union(once)

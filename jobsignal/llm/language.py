@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsignal.llm.crf import Chain, Lanes, fit, marginals
+from jobsignal.llm.sample import bounded_sample
 from jobsignal.llm.words import MIX, Words, chunks, mixed, ragged, split_words
 
 FEATURES = 1 << 18
@@ -41,7 +42,7 @@ def word_features(words: Words, at: np.ndarray, hashes: np.ndarray) -> tuple[np.
     for k, x in enumerate(kinds):
         out[first[:-1] + k] = mixed(x * MIX + np.uint64(k))
     out[ragged(first[:-1] + len(kinds), grams)] = mixed(inner * MIX + np.uint64(99))
-    return (out % np.uint64(FEATURES)).astype(np.int64), first
+    return (out % np.uint64(FEATURES)).astype(np.int32), first
 
 
 def sequences(row_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,17 +53,17 @@ def sequences(row_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return start, np.minimum(np.repeat(row_start[1:], parts) - start, SEQUENCE)
 
 
-def train_language_model(labelled: DataFrame, most_documents: int = 3000, epochs: int = 4) -> tuple[Chain, list[str]]:
-    """Fit on at most ``most_documents`` rows of ``labelled`` (text, lang), chosen by the
-    hash of the text. Every word of a document counts as its language. Rows without a
-    text or language are left out; without any, the model knows no language."""
+def train_language_model(labelled: DataFrame, most_documents: int = 1000, epochs: int = 4) -> tuple[Chain, list[str]]:
+    """Fit on at most ``most_documents`` random rows of ``labelled`` (text, lang). Every word
+    of a document counts as its language. Rows without a text or language are left out;
+    without any, the model knows no language."""
     known = labelled.where("text is not null and lang is not null").select(F.lower("text").alias("text"), "lang")
-    rows = known.orderBy(F.xxhash64("text"), "lang").limit(most_documents).toPandas()
+    rows = bounded_sample(known, most_documents).toPandas()
     langs = sorted(rows.lang.unique())
     if not langs:
         return Chain(np.zeros((FEATURES, 1), np.float32), np.zeros((1, 1))), []
     parts, labels, starts, sizes, items = [], [], [], [], 0
-    label = np.searchsorted(langs, rows.lang.to_numpy(str)) if len(langs) else np.zeros(0, int)
+    label = np.searchsorted(langs, rows.lang.to_numpy(str))
     firsts, shift = [np.zeros(1, np.int64)], 0
     for i, _, data, at in chunks(pa.array(rows.text, pa.string())):
         words = split_words(data, at)

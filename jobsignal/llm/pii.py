@@ -174,6 +174,18 @@ def model_spans(texts: list[str], model: Chain) -> list[list[Span]]:
     return out
 
 
+def all_spans(texts: pa.Array, model: Chain) -> tuple[list[str], list[str]]:
+    """Of each text: spans of the patterns, and these with what the model adds."""
+    base, every = [""] * len(texts), [""] * len(texts)
+    held = [(i, t) for i, t in enumerate(texts.to_pylist()) if t and SIGN.search(t)]
+    for (i, text), more in zip(held, model_spans([t for _, t in held], model), strict=True):
+        own = pattern_spans(text)
+        more = [s for s in more if all(s[1] <= o[0] or o[1] <= s[0] for o in own)]
+        base[i] = joined(own)
+        every[i] = joined(sorted(own + more, key=lambda s: (s[0], KINDS.index(s[2])))) if more else base[i]
+    return base, every
+
+
 def find_personal_data(docs: DataFrame, model: Chain) -> DataFrame:
     """``docs`` with two more columns: base_spans (of the fixed patterns) and spans (with
     those that the model adds), as kind:start:end in code points, ordered by start and
@@ -184,19 +196,9 @@ def find_personal_data(docs: DataFrame, model: Chain) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def find(texts: pa.Array) -> tuple[list[str], list[str]]:
-        base, every = [""] * len(texts), [""] * len(texts)
-        held = [(i, t) for i, t in enumerate(texts.to_pylist()) if t and SIGN.search(t)]
-        for (i, text), more in zip(held, model_spans([t for _, t in held], sent.value), strict=True):
-            own = pattern_spans(text)
-            more = [s for s in more if all(s[1] <= o[0] or o[1] <= s[0] for o in own)]
-            base[i] = joined(own)
-            every[i] = joined(sorted(own + more, key=lambda s: (s[0], KINDS.index(s[2])))) if more else base[i]
-        return base, every
-
     @F.arrow_udf("struct<base_spans string, spans string>")
     def spans(texts: pa.Array) -> pa.Array:
-        parts = [find(texts.slice(i, 256)) for i in range(0, len(texts), 256)]
+        parts = [all_spans(texts.slice(i, 256), sent.value) for i in range(0, len(texts), 256)]
         return pa.StructArray.from_arrays([pa.array([x for p in parts for x in p[k]], pa.string()) for k in range(2)], names=["base_spans", "spans"])
 
     kept = [c for c in docs.columns if c not in ("base_spans", "spans")]
@@ -211,3 +213,20 @@ def redacted(text: str, spans: str) -> str:
             out += [text[end : int(low)], f"<{kind.upper()}>"]
         end = max(end, int(high))
     return "".join(out) + text[end:]
+
+
+def redact(docs: DataFrame, model: Chain) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by its kind, such as <EMAIL>. A null
+    text stays null; n_chars, where there is one, is counted anew."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("string")
+    def clean(texts: pa.Array) -> pa.Array:
+        out = []
+        for i in range(0, len(texts), 256):
+            part = texts.slice(i, 256)
+            out += [t and redacted(t, s) for t, s in zip(part.to_pylist(), all_spans(part, sent.value)[1], strict=True)]
+        return pa.array(out, pa.string())
+
+    cleaned = docs.withColumn("text", clean(F.col("text").cast("string")))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned

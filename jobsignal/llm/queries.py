@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsignal.llm import huffman, jaccard, language, packing, pii, token_counts, vector_dups, warc
+from jobsignal.llm import huffman, jaccard, language, leaks, packing, pii, quality, token_counts, vector_dups, warc
 from jobsignal.llm.crf import Chain
 from jobsignal.llm.pii_examples import labelled_examples
 from jobsignal.llm.store import Scratch
 
+#: Score from which a document counts as good.
+GOOD = 0.7
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -75,3 +78,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def span_model(spark: SparkSession) -> Chain:
     """The personal-data model, trained from the labelled table that comes with the library."""
     return pii.train_span_model(spark.createDataFrame(labelled_examples(), "text string, spans string"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    """Learned from the labelled documents outside the held-out fold."""
+    known = labels.where(~held_out_fold("doc_id", 4, 2)).select("doc_id", "quality")
+    return quality.train_quality_model(docs.select("doc_id", "text").join(known, "doc_id"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learned from three quarters of the labels."""
+    docs = table(spark, folder, "documents")
+    score = quality.quality_score(spark, quality_model(docs, table(spark, folder, "labels")))
+    return docs.select("doc_id", score(F.col("text")).alias("score")).select("doc_id", held_out_fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, also with sentences moved."""
+    return leaks.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
