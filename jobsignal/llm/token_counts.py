@@ -75,7 +75,7 @@ def length_histogram(counts: DataFrame) -> DataFrame:
 def at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
     """Per context limit, also between the histogram's lengths: documents that exceed
     it (documents_cut) and corpus tokens after cutting to it (tokens_kept)."""
-    asked = histogram.select("n_tokens", "documents", "tokens", F.explode(F.lit([int(x) for x in limits])).cast("long").alias("context_limit"))
+    asked = histogram.select("n_tokens", "documents", "tokens", F.explode(F.lit([int(x) for x in limits]).cast("array<long>")).alias("context_limit"))
     over = F.col("n_tokens") > F.col("context_limit")
     return asked.groupBy("context_limit").agg(
         F.sum(F.when(over, F.col("documents")).otherwise(0)).alias("documents_cut"),
