@@ -14,7 +14,7 @@ import pyarrow as pa
 import xxhash
 
 #: Bytes handled at a time, so that the arrays of a task stay small.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
