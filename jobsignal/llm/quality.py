@@ -21,6 +21,8 @@ from jobsignal.llm.words import MIX, chunks, mixed, ragged, split_words
 #: Words in a passage.
 PASSAGE = 64
 PATTERNS = 160
+#: Labelled documents that a model is fitted on at most.
+MOST_DOCUMENTS = 3000
 
 #: Letters, digits, spaces and non-ASCII bytes count as one class each, other signs for themselves.
 CLASS = np.arange(256, dtype=np.uint64)
@@ -86,7 +88,7 @@ def slopes(x: np.ndarray, parts: np.ndarray, label: np.ndarray, w: list[np.ndarr
     return [x.T @ back, back.sum(0), code.T @ to_a, code.T @ to_b, (a * b).T @ to_level, doc.T @ off, off.sum()]
 
 
-def train_quality_model(labelled: DataFrame, most_documents: int = 3000, steps: int = 600, width: int = 32, seed: int = 0) -> QualityModel:
+def train_quality_model(labelled: DataFrame, most_documents: int = MOST_DOCUMENTS, steps: int = 600, width: int = 32, seed: int = 0) -> QualityModel:
     """Fit on at most ``most_documents`` random rows of ``labelled`` (text, quality: 0 or 1).
     Rows without a label or without words are left out."""
     rows = bounded_sample(labelled.where("quality is not null and text is not null").select("text", "quality"), most_documents).toPandas()

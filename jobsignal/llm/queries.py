@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobsignal.llm import huffman, jaccard, language, leaks, packing, pii, quality, token_counts, vector_dups, warc
 from jobsignal.llm.crf import Chain
 from jobsignal.llm.pii_examples import labelled_examples
+from jobsignal.llm.sample import bounded_sample
 from jobsignal.llm.store import Scratch
 
 #: Score from which a document counts as good.
@@ -81,9 +82,11 @@ def span_model(spark: SparkSession) -> Chain:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
-    """Learned from the labelled documents outside the held-out fold."""
+    """Learned from a bounded sample of the labels outside the held-out fold. It is drawn
+    before the join, so that no text is shuffled."""
     known = labels.where(~held_out_fold("doc_id", 4, 2)).select("doc_id", "quality")
-    return quality.train_quality_model(docs.select("doc_id", "text").join(known, "doc_id"))
+    known = bounded_sample(known, quality.MOST_DOCUMENTS)
+    return quality.train_quality_model(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
