@@ -225,7 +225,7 @@ def fe_account_features(fe_actions: DataFrame, cfg: TriageConfig = DEFAULT) -> D
         "first_action_date", "last_action_date",
         F.coalesce(calendar_days_to("last_action_date", cfg.as_of).cast("double"), F.lit(0.0))
          .alias("fe_days_since_last_action"),
-        F.coalesce(F.col("fe_total_action_count") / F.greatest(F.lit(1), span), F.lit(0.0))
+        F.when(span.isNotNull(), F.col("fe_total_action_count") / F.greatest(F.lit(1), span)).otherwise(0.0)
          .alias("fe_action_velocity"))
 
 
@@ -273,8 +273,13 @@ class FeatureState:
     @property
     def lead_columns(self) -> list[str]:
         """Matrix column per fitted lead source; characters other than letters,
-        digits and '_' become '_' so the name is a plain identifier."""
-        return ["lead_source_" + re.sub(r"[^0-9a-zA-Z_]", "_", v) for v in self.lead_sources]
+        digits and '_' become '_' so the name is a plain identifier. A name that is
+        taken gets the source's position at its end."""
+        names: list[str] = []
+        for i, v in enumerate(self.lead_sources, 1):
+            name = "lead_source_" + re.sub(r"[^0-9a-zA-Z_]", "_", v)
+            names.append(f"{name}_{i}" if name in names else name)
+        return names
 
     @property
     def feature_names(self) -> list[str]:

@@ -146,9 +146,6 @@ def train_classifier(train: DataFrame, state: FeatureState, C_value: float = 1.0
     x = VectorAssembler(inputCols=cols, outputCol="_features").transform(x)
     meta = {"ml_attr": {"type": "nominal", "num_vals": len(C.CATEGORIES), "name": "_label"}}
     x = x.select("_features", "weight", category_code(F.col(label)).cast("double").alias("_label", metadata=meta))
-    cap = train.sparkSession.sparkContext.defaultParallelism
-    if x.rdd.getNumPartitions() > cap:  # one task per core per iteration is enough
-        x = x.coalesce(cap)
     x = x.persist()
     lr = LogisticRegression(featuresCol="_features", labelCol="_label", weightCol="weight",
                             family="multinomial", regParam=1.0 / (C_value * sum_w), elasticNetParam=0.0,

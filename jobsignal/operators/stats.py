@@ -1,11 +1,8 @@
 """Distributed order statistics: running totals, exact quantiles, gaps, correlation.
 
-A window partitioned by a handful of classes (four categories, two entity
-types) would run on a handful of tasks however large the data. Instead each
-group is cut into value buckets at approximate quantiles of the order key;
-running totals are taken inside (group, bucket) windows, and a small table of
-bucket totals (groups x buckets rows) supplies the offsets. Buckets are a
-function of the value, so every reader of the plan computes the same ones.
+A window partitioned by a handful of classes (four categories, two entity types)
+would run on a handful of tasks however large the data. Ranks are taken in ranges
+of a global sort instead, which split any group and any run of equal values.
 """
 
 from __future__ import annotations
@@ -15,136 +12,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _order(col: str, descending: bool) -> Column:
-    return F.col(col).desc() if descending else F.col(col).asc()
-
-
-def _orders(order_cols, descending: bool) -> list[Column]:
-    cols = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    return [_order(c, descending) for c in cols]
-
-
-def with_buckets(df: DataFrame, groups: Sequence[str], order_col: str, buckets: int,
-                 descending: bool = False) -> DataFrame:
-    """Add ``_bk``: the rank of the row's value among per-group cut points.
-
-    The cut points are approximate quantiles of ``order_col`` per group (one
-    sketch pass; groups x buckets values, broadcast). ``_bk`` is a function of
-    the value, monotone in the sort order, so equal values share a bucket and
-    every bucket holds about 1 / buckets of its group.
-    """
-    groups = list(groups)
-    if buckets <= 1:
-        return df.withColumn("_bk", F.lit(0))
-    levels = [i / buckets for i in range(1, buckets)]
-    sketch = F.percentile_approx(F.col(order_col).cast("double"), F.array(*[F.lit(p) for p in levels]), 1000)
-    v = F.col(order_col).cast("double")
-    ahead = (lambda x: x > v) if descending else (lambda x: x < v)
-    if not groups:  # one set of cut points: a scalar subquery, no join
-        cuts = df.agg(sketch).scalar()
-        return df.withColumn("_cuts", cuts).withColumn("_bk", F.size(F.filter("_cuts", ahead))).drop("_cuts")
-    bounds = df.groupBy(*groups).agg(sketch.alias("_cuts"))
-    return df.join(F.broadcast(bounds), groups).withColumn("_bk", F.size(F.filter("_cuts", ahead))).drop("_cuts")
+from jobsignal.session import materialize
 
 
 def running_totals(df: DataFrame, groups: Sequence[str], order_cols, sum_cols: Sequence[str],
-                   descending: bool = False, partitions: int | None = None) -> DataFrame:
+                   descending: bool = False) -> DataFrame:
     """Add ``<c>_cum``: the sum of ``c`` over the rows of the group up to and
     including this one in the given order. Rows must be unique on
-    (groups, order columns); the first order column must be numeric.
+    (groups, order columns).
 
-    Running sums are taken inside (group, bucket) windows; a table of bucket
-    totals (groups x buckets rows) supplies each bucket's offset.
+    The rows are sorted once by the whole order and written with the number of
+    their range; sums are taken inside each range, and one row per range holds what
+    came before it. Ranges are equally large however many rows share a value.
     """
-    groups = list(groups)
-    first = order_cols if isinstance(order_cols, str) else list(order_cols)[0]
-    b = with_buckets(df, groups, first, _partitions(df, partitions), descending)
-    w = Window.partitionBy(*groups, "_bk").orderBy(*_orders(order_cols, descending)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = b.withColumns({f"_{c}_loc": F.sum(c).over(w) for c in sum_cols})
-    part = b.groupBy(*groups, "_bk").agg(*[F.sum(c).alias(f"_{c}_part") for c in sum_cols])
-    # Over the bucket totals only (groups x buckets rows).
-    wo = Window.partitionBy(*groups).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part.select(*groups, "_bk", *[
-        F.coalesce(F.sum(f"_{c}_part").over(wo), F.lit(0)).alias(f"_{c}_off") for c in sum_cols])
-    out = local.join(F.broadcast(offsets), [*groups, "_bk"], "inner")
-    return out.withColumns({f"{c}_cum": F.col(f"_{c}_loc") + F.col(f"_{c}_off") for c in sum_cols}) \
-              .drop("_bk", *[f"_{c}_loc" for c in sum_cols], *[f"_{c}_off" for c in sum_cols])
-
-
-def _quantiles_by_counts(spark, vals: DataFrame, gtype, group_col: str, probs, groups) -> DataFrame:
-    """Exact quantiles from (group, value, count) rows with Spark's percentile
-    aggregate, whose buffer holds one entry per distinct value of a group."""
-    q = vals.groupBy("_g").agg(F.sum("_n").alias("n_values"),
-                               F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_n")).alias("_q"))
-    if groups is not None:
-        gdf = spark.createDataFrame([(g,) for g in groups], ["_g"]).select(F.col("_g").cast(gtype).alias("_g"))
-        q = gdf.join(q, "_g", "left").fillna({"n_values": 0})
-    pos = F.posexplode(F.array(*[F.lit(float(p)) for p in probs]))
-    return q.select("_g", "n_values", "_q", pos.alias("_i", "quantile")).select(
-        F.col("_g").alias(group_col), "quantile", F.col("n_values").cast("long").alias("n_values"),
-        F.when(F.col("n_values") > 0, F.element_at("_q", F.col("_i") + 1)).alias("value"))
+    groups, order = list(groups), [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    order = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    ranges = materialize(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    here = Window.partitionBy(*groups, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranges.groupBy(*groups, "_range").agg(*[F.sum(c).alias(f"_{c}") for c in sum_cols])
+    offsets = sums.select(*groups, "_range", *[F.coalesce(F.sum(f"_{c}").over(before), F.lit(0)).alias(f"_{c}_before")
+                                               for c in sum_cols])
+    out = ranges.withColumns({f"{c}_cum": F.sum(c).over(here) for c in sum_cols}).join(offsets, [*groups, "_range"])
+    return out.withColumns({f"{c}_cum": F.col(f"{c}_cum") + F.col(f"_{c}_before") for c in sum_cols}) \
+              .drop("_range", *[f"_{c}_before" for c in sum_cols])
 
 
 def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Sequence[float],
-                    groups: Sequence | None = None, partitions: int | None = None,
-                    max_distinct: int = 1_000_000) -> DataFrame:
+                    groups: Sequence | None = None) -> DataFrame:
     """Linear-interpolation quantiles per group, exactly.
 
     The value at position p * (n - 1) of the ascending non-null values,
     interpolating between neighbours (the median of an even count is the mean
-    of the two middle values). Values are first counted per distinct value, so
-    the shuffle carries one row per (group, distinct value). When no group has
-    more than ``max_distinct`` distinct values (checked first, one small
-    aggregate), Spark's percentile aggregate finishes the job from those
-    counts; otherwise ranks come from bucketed running totals, so no task
-    holds a whole group. ``groups`` lists groups that must appear even with no
-    values (value null, n_values 0).
+    of the two middle values). Values are first counted per distinct value, and
+    ranks are running totals of the counts. ``groups`` lists groups that must
+    appear even with no values (value null, n_values 0).
 
     Returns group_col, quantile, n_values, value (double).
     """
-    spark = df.sparkSession
+    spark, gtype = df.sparkSession, df.schema[group_col].dataType
     vals = (df.where(F.col(value_col).isNotNull())
               .select(F.col(group_col).alias("_g"), F.col(value_col).cast("double").alias("_v"))
               .groupBy("_g", "_v").agg(F.count("*").alias("_n")))
-    widest = vals.groupBy("_g").count().agg(F.max("count")).first()[0] or 0
-    if widest <= max_distinct:
-        return _quantiles_by_counts(spark, vals, df.schema[group_col].dataType, group_col, probs, groups)
-    cum = running_totals(vals, ["_g"], "_v", ["_n"], partitions=partitions)
-    cum = cum.withColumn("_first", F.col("_n_cum") - F.col("_n"))  # 0-based rank of first copy
-    totals = vals.groupBy("_g").agg(F.sum("_n").alias("n_values"))
-    if groups is not None:
-        gdf = spark.createDataFrame([(g,) for g in groups], ["_g"]).select(
-            F.col("_g").cast(df.schema[group_col].dataType).alias("_g"))
-        totals = gdf.join(totals, "_g", "left").fillna({"n_values": 0})
-    levels = F.explode(F.array(*[F.lit(float(p)) for p in probs]))
-    targets = (totals.select("*", levels.alias("quantile"))
-               .withColumn("_pos", F.col("quantile") * (F.col("n_values") - 1))
-               .withColumn("_lo", F.floor("_pos"))
-               .withColumn("_hi", F.ceil("_pos"))
-               .withColumn("_frac", F.col("_pos") - F.col("_lo")))
-    ends = targets.select("_g", "quantile", F.explode(F.array(
-        F.struct(F.lit("lo").alias("end"), F.col("_lo").alias("rank")),
-        F.struct(F.lit("hi").alias("end"), F.col("_hi").alias("rank")))).alias("e")) \
-        .where(F.col("n_values") > 0).select("_g", "quantile", "e.end", "e.rank")
-    hit = ends.join(cum.select("_g", "_v", "_first", "_n_cum"),
-                    (ends["_g"] == cum["_g"]) & (cum["_first"] <= ends["rank"])
-                    & (ends["rank"] < cum["_n_cum"]), "inner") \
-              .select(ends["_g"], "quantile", "end", "_v")
-    picked = hit.groupBy("_g", "quantile").agg(
-        F.max(F.when(F.col("end") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("end") == "hi", F.col("_v"))).alias("_vhi"))
-    out = targets.join(picked, ["_g", "quantile"], "left").select(
-        F.col("_g").alias(group_col), "quantile", F.col("n_values").cast("long").alias("n_values"),
-        (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
-    return out
+    cum = running_totals(vals, ["_g"], "_v", ["_n"])
+    totals = cum.groupBy("_g").agg(F.max("_n_cum").alias("n_values"))
+    # A value covers the positions from the first to the last of its copies; the few
+    # that hold a wanted position, or its neighbour, are kept.
+    levels = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("quantile")
+    at = F.col("quantile") * (F.col("n_values") - 1)
+    first, last = F.col("_n_cum") - F.col("_n"), F.col("_n_cum") - 1
+    held = cum.join(totals, "_g").select("*", levels)
+    held = held.where(((first <= F.floor(at)) & (last >= F.floor(at))) | ((first <= F.ceil(at)) & (last >= F.ceil(at))))
+    low, high, share = F.min("_v"), F.max("_v"), F.first(at - F.floor(at))
+    picked = held.groupBy("_g", "quantile").agg((low + share * (high - low)).alias("value"))
+    wanted = totals if groups is None else spark.createDataFrame([(g,) for g in groups], ["_g"]).select(
+        F.col("_g").cast(gtype).alias("_g")).join(totals, "_g", "left").fillna({"n_values": 0})
+    return wanted.select("*", levels).join(picked, ["_g", "quantile"], "left").select(
+        F.col("_g").alias(group_col), "quantile", F.col("n_values").cast("long").alias("n_values"), "value")
 
 
 def approx_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Sequence[float],
@@ -172,43 +96,20 @@ def approx_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Seque
         F.when(F.col("n_values") > 0, F.element_at("_q", F.col("_i") + 1)).alias("value"))
 
 
-def consecutive_gaps(df: DataFrame, groups: Sequence[str], ts_col: str,
-                     partitions: int | None = None, max_group: int = 100_000) -> DataFrame:
+def consecutive_gaps(df: DataFrame, groups: Sequence[str], ts_col: str) -> DataFrame:
     """Per group: n_events, mean and max gap in days between consecutive times.
 
-    Groups of at most ``max_group`` events take ``lag`` over one window
-    partition each. Larger groups are cut into value buckets first; gaps
-    inside a bucket come from ``lag`` and the gap across two neighbouring
-    buckets from the last time of one and the first of the next, so no task
-    holds a whole oversized group. Null times are dropped; equal times give
-    zero gaps; the mean gap is (last - first) / (n - 1).
+    Null times are dropped; equal times give zero gaps; the mean gap is
+    (last - first) / (n - 1). A group is one entity's history.
     """
     groups = list(groups)
     ev = df.where(F.col(ts_col).isNotNull()).select(*groups, F.unix_micros(F.col(ts_col)).alias("_t"))
-    sizes = ev.groupBy(*groups).agg(F.count("*").alias("n_events"), F.min("_t").alias("_first"),
-                                    F.max("_t").alias("_last"))
-    small_keys = sizes.where(F.col("n_events") <= max_group).select(*groups)
-    big_keys = sizes.where(F.col("n_events") > max_group).select(*groups)
-    small = ev.join(small_keys, groups, "left_semi")
-    ws = Window.partitionBy(*groups).orderBy("_t")
-    small_max = small.withColumn("_gap", F.col("_t") - F.lag("_t").over(ws)) \
-                     .groupBy(*groups).agg(F.max("_gap").alias("_max"))
-    big = with_buckets(ev.join(big_keys, groups, "left_semi"), groups, "_t", _partitions(df, partitions))
-    wb = Window.partitionBy(*groups, "_bk").orderBy("_t")
-    inner = big.withColumn("_gap", F.col("_t") - F.lag("_t").over(wb)) \
-               .groupBy(*groups).agg(F.max("_gap").alias("_max_inner"))
-    part = big.groupBy(*groups, "_bk").agg(F.min("_t").alias("_bmin"), F.max("_t").alias("_bmax"))
-    across = part.withColumn("_bgap", F.col("_bmin") - F.lag("_bmax").over(Window.partitionBy(*groups).orderBy("_bk"))) \
-                 .groupBy(*groups).agg(F.max("_bgap").alias("_max_bound"))
-    big_max = inner.join(across, groups, "left").select(*groups, F.greatest("_max_inner", "_max_bound").alias("_max"))
-    maxes = small_max.unionByName(big_max)
-    out = sizes.join(maxes, groups, "left")
-    day = F.lit(86_400_000_000.0)
-    many = F.col("n_events") >= 2
-    return out.select(
-        *groups, F.col("n_events").cast("int").alias("n_events"),
-        F.when(many, (F.col("_last") - F.col("_first")) / (F.col("n_events") - 1) / day).alias("mean_gap_days"),
-        F.when(many, F.col("_max") / day).alias("max_gap_days"))
+    gap = F.col("_t") - F.lag("_t").over(Window.partitionBy(*groups).orderBy("_t"))
+    per = ev.withColumn("_gap", gap).groupBy(*groups).agg(
+        F.count("*").cast("int").alias("n_events"), F.avg("_gap").alias("_mean"), F.max("_gap").alias("_max"))
+    day = 86_400_000_000.0
+    return per.select(*groups, "n_events", (F.col("_mean") / day).alias("mean_gap_days"),
+                      (F.col("_max") / day).alias("max_gap_days"))
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:

@@ -1,13 +1,9 @@
 """Incremental upsert of job change rows into a current-state table.
 
-Batches are the change rows of one UTC load day, merged in day order into a
-:class:`~jobsignal.sources.versioned.VersionedTable` that starts empty. A merge
-keeps, per (account_id, job_id), the row with the highest revision: equal
-revisions are identical copies and lower ones lose, so replaying a batch, or
-merging batches in any order, gives the same table, and a stop during a merge
-leaves the table as before that batch. Pending batches may share one commit
-(each batch still lands whole), so replaying a long history does not cost one
-job per day.
+A run merges the rows loaded since the newest load day that the table holds, that
+day included: rows that arrived later on the same day are still taken, and merging
+a day again is harmless. Per (account_id, job_id) the row with the highest revision
+wins, whatever the order of the batches.
 """
 
 from __future__ import annotations
@@ -19,44 +15,36 @@ from pyspark.sql import functions as F
 
 from jobsignal.functions import utc_day_number
 from jobsignal.sources.current import current_jobs
-from jobsignal.sources.versioned import VersionedTable, keep_latest
+from jobsignal.sources.versioned import LatestTable
 
 KEY = ("account_id", "job_id")
 
 
-def merge_job_batch(table: VersionedTable, batch_ids: list[str], rows: DataFrame) -> int:
-    """Upsert raw job change ``rows`` (of the batches ``batch_ids``) into ``table``."""
-    changes = current_jobs(rows)
-    return table.apply(batch_ids, lambda base: keep_latest(base.unionByName(changes), KEY))
+def with_load_day(job_changes: DataFrame) -> DataFrame:
+    return job_changes.withColumn("_day", utc_day_number("loaded_at"))
 
 
-def job_state_table(spark: SparkSession, root: str) -> VersionedTable:
+def job_state_table(spark: SparkSession, root: str) -> LatestTable:
     from jobsignal.sources.schemas import JOB_CHANGES
-    schema = current_jobs(spark.createDataFrame([], JOB_CHANGES)).schema
-    return VersionedTable(spark, root, schema)
+    schema = current_jobs(with_load_day(spark.createDataFrame([], JOB_CHANGES))).schema
+    return LatestTable(spark, root, schema, KEY)
 
 
-def replay_by_day(spark: SparkSession, job_changes: DataFrame, root: str,
-                  max_batches_per_commit: int = 64) -> DataFrame:
-    """Merge the change log day by day, in day order, into the table at ``root``.
+def merge_job_batch(table: LatestTable, rows: DataFrame) -> None:
+    """Upsert raw job change ``rows`` into ``table``."""
+    table.add(current_jobs(with_load_day(rows)))
 
-    The list of load days (one value per calendar day) is the only thing
-    brought to the driver.
-    """
-    tagged = job_changes.withColumn("_day", utc_day_number("loaded_at"))
-    days = sorted(r["_day"] for r in tagged.select("_day").distinct().collect())
+
+def merge_new_days(spark: SparkSession, job_changes: DataFrame, root: str) -> DataFrame:
+    """Merge what was loaded on or after the newest day in the table at ``root``."""
     table = job_state_table(spark, root)
-    done = table.committed_batches()
-    pending = [d for d in days if f"day={d}" not in done]
-    for i in range(0, len(pending), max_batches_per_commit):
-        chunk = pending[i:i + max_batches_per_commit]
-        rows = tagged.where(F.col("_day").isin(*chunk)).drop("_day")
-        merge_job_batch(table, [f"day={d}" for d in chunk], rows)
-    return table.read()
+    newest = table.rows().agg(F.max("_day")).first()[0]
+    merge_job_batch(table, job_changes if newest is None else job_changes.where(utc_day_number("loaded_at") >= newest))
+    return table.read().drop("_day")
 
 
 def incremental_current_state_merge(spark, sf_dir):
     from jobsignal.session import workspace
     from jobsignal.sources.readers import read_source
     root = workspace(spark, "incremental_jobs", os.path.abspath(sf_dir))
-    return replay_by_day(spark, read_source(spark, sf_dir, "job_changes"), root)
+    return merge_new_days(spark, read_source(spark, sf_dir, "job_changes"), root)

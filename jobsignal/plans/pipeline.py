@@ -25,7 +25,7 @@ from jobsignal.operators.rules import label_noise, triage_labels
 from jobsignal.operators.split import stratified_split
 from jobsignal.plans.stages import StageRunner
 from jobsignal.queries import Triage, correlation_matrix_table, target_correlation_table
-from jobsignal.session import prepare, workspace
+from jobsignal.session import prepare, source_stamp, workspace
 from jobsignal.sources.cohort import Curated, curate
 from jobsignal.sources.readers import invalid_condition, read_source
 from jobsignal.sources.schemas import CURATED_NAME, SCHEMAS
@@ -35,7 +35,7 @@ RAW_SOURCES = tuple(CURATED_NAME)  # the six change / action logs
 
 def validation_counts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, dict]:
     """Per raw source: rows read, valid and quarantined; the quarantine rows;
-    and the valid rows of each source."""
+    and the valid rows of each source. Each is a plan of its own over the source."""
     counts, quarantine, valid = [], None, {}
     for name in RAW_SOURCES:
         df = read_source(spark, base_dir, name)
@@ -59,7 +59,8 @@ class TriageRun:
     def __init__(self, spark: SparkSession, sf_dir: str, root: str | None = None,
                  cfg: TriageConfig = DEFAULT):
         self.spark, self.sf_dir, self.cfg = prepare(spark), sf_dir, cfg
-        self.root = root or workspace(spark, "pipeline", os.path.abspath(sf_dir))
+        # Changed sources get a new folder: only a run over the same files resumes.
+        self.root = root or workspace(spark, "pipeline", os.path.abspath(sf_dir), source_stamp(spark, sf_dir))
         self.runner = StageRunner(spark, self.root)
 
     # -- stage 1: sources ---------------------------------------------------------

@@ -8,7 +8,9 @@ sources, medians, moments, model weights).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, fields, replace
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,8 @@ from jobsignal.operators.split import stratified_split as _split
 from jobsignal.operators.stats import pearson
 from jobsignal.sources import current as CUR
 from jobsignal.sources.cohort import Curated, cohort_filter, curate
-from jobsignal.session import materialize, prepare
+from jobsignal.plans.stages import read_marker, write_marker
+from jobsignal.session import materialize, prepare, source_stamp, workspace
 from jobsignal.sources.readers import Sources, load_sources
 
 
@@ -41,13 +44,12 @@ class Triage:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, sf_dir: str, cfg: TriageConfig = DEFAULT) -> "Triage":
-        prepare(spark)
+        spark = prepare(spark)
         return cls(spark, load_sources(spark, sf_dir), cfg)
 
     @classmethod
     def from_curated(cls, spark: SparkSession, cur: Curated, cfg: TriageConfig = DEFAULT) -> "Triage":
-        prepare(spark)
-        t = cls(spark, None, cfg)
+        t = cls(prepare(spark), None, cfg)
         t.__dict__["cur"] = cur  # the curated tables stand in for the raw sources
         return t
 
@@ -65,6 +67,13 @@ class Triage:
         that pass over it several times (fitted values, the matrix, the model)."""
         return materialize(self.st, "job_state")
 
+    def written(self) -> "Triage":
+        """The same jobs with all plans starting at the written job state, for jobs that
+        reach it on several ways (scores joined back to the state they came from)."""
+        t = Triage(self.spark, self.src, self.cfg)
+        t.__dict__.update(cur=self.cur, st=self.st_fixed, st_fixed=self.st_fixed)
+        return t
+
     @cached_property
     def labels(self) -> DataFrame:
         return _labels(self.st, self.cfg)
@@ -328,8 +337,9 @@ def feature_matrix(spark, sf_dir):
 
 
 def feature_list(spark, sf_dir):
-    t = _t(spark, sf_dir)
-    names = t.state.feature_names
+    """The names need the commonest lead sources only, so no job state is built."""
+    top = FE.top_lead_sources(_t(spark, sf_dir).cur.jobs).orderBy("rank").collect()
+    names = FE.FeatureState(lead_sources=[r["lead_source"] for r in top]).feature_names
     return spark.createDataFrame([(i + 1, n) for i, n in enumerate(names)], "position int, feature_name string")
 
 
@@ -383,7 +393,7 @@ def features_by_label_table(matrix: DataFrame, names: list[str]) -> DataFrame:
 
 
 def features_by_label(spark, sf_dir):
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     return features_by_label_table(t.matrix, t.state.feature_names)
 
 
@@ -398,7 +408,7 @@ def class_weights(spark, sf_dir):
 
 
 def standardize_features(spark, sf_dir):
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     cols = t.state.feature_names
     tm = sentinel_fill(t.training_matrix(), cols)
     means, scales = fit_scaler(tm.where(~F.col("in_test")), cols)
@@ -407,7 +417,7 @@ def standardize_features(spark, sf_dir):
 
 def train_classifier(spark, sf_dir):
     """Fitted intercepts and coefficients in long form (class, term, value)."""
-    m = _t(spark, sf_dir).model
+    m = _t(spark, sf_dir).written().model
     coef = m.lr.coefficientMatrix.toArray()
     icpt = m.lr.interceptVector.toArray()
     names = ["NoAction", "Cold", "Require Follow Up", "Urgent"]
@@ -417,38 +427,43 @@ def train_classifier(spark, sf_dir):
 
 
 def model_coefficients(spark, sf_dir):
-    return _t(spark, sf_dir).model.coefficients()
+    return _t(spark, sf_dir).written().model.coefficients()
 
 
 def score_jobs(spark, sf_dir):
-    return _t(spark, sf_dir).scored.select(
+    return _t(spark, sf_dir).written().scored.select(
         "job_key", "account_id", "job_id", "v1_category", "target", "predicted_category",
         *M.PROB_COLUMNS, "confidence")
 
 
-def score_new_jobs(spark, sf_dir):
-    """Jobs of accounts outside the cohort, scored with the frozen cohort model.
+def model_before(spark: SparkSession, sf_dir: str, cutoff: datetime) -> TriageModel:
+    """The model trained on what was loaded before ``cutoff``: loaded if it was saved by an
+    earlier call over the same sources, else fitted and saved."""
+    path = workspace(spark, "model_before", os.path.abspath(sf_dir), source_stamp(spark, sf_dir), cutoff.isoformat())
+    if read_marker(spark, f"{path}/done") is None:
+        t = _t(spark, sf_dir)
+        old = {f.name: getattr(t.src, f.name) for f in fields(t.src)}
+        for name, df in old.items():
+            arrival = {"loaded_at", "ingested_at"} & set(df.columns)
+            old[name] = df.where(F.col(arrival.pop()) < F.lit(cutoff)) if arrival else df
+        Triage(t.spark, replace(t.src, **old), t.cfg).written().model.save(f"{path}/model")
+        write_marker(spark, f"{path}/done", {})
+    return TriageModel.load(spark, f"{path}/model")
+
+
+def new_job_scores(t: Triage, model: TriageModel, cutoff: datetime) -> DataFrame:
+    """Score the cohort jobs whose first revision was loaded at or after ``cutoff``. The
+    fitted lead sources, medians, moments and weights come from ``model``; nothing is fitted."""
+    first = t.src.job_changes.groupBy("account_id", "job_id").agg(F.min("loaded_at").alias("_first"))
+    new = t.st.join(first.where(F.col("_first") >= F.lit(cutoff)), ["account_id", "job_id"], "left_semi")
+    return model.score(FE.feature_matrix(new, t.fe_account, model.state)).select(
+        "job_key", "account_id", "job_id", "predicted_category", *M.PROB_COLUMNS, "confidence")
 
-    The model, lead sources, medians, moments and column order are fitted on
-    the cohort; the new jobs pass through the same feature projection and
-    are scored without refitting anything.
-    """
-    t = _t(spark, sf_dir)
-    model = t.model
-    src = t.src
-    outside = src.cohort_members.select("account_id")
-    new_cur = Curated(
-        jobs=CUR.current_jobs(src.job_changes.join(outside, "account_id", "left_anti")),
-        quotes=CUR.current_quotes(src.quote_changes.join(outside, "account_id", "left_anti")),
-        invoices=CUR.current_invoices(src.invoice_changes.join(outside, "account_id", "left_anti")),
-        appointments=CUR.current_appointments(src.appointment_changes.join(outside, "account_id", "left_anti")),
-        estimates=CUR.current_estimates(src.estimate_changes.join(outside, "account_id", "left_anti")),
-        fe_actions=src.ui_actions.join(outside, "account_id", "left_anti").dropDuplicates(),
-        cohort_members=src.cohort_members)
-    st = S.job_state(new_cur, t.cfg)
-    mat = FE.feature_matrix(st, FE.fe_account_features(new_cur.fe_actions, t.cfg), model.state)
-    return model.score(mat).select("job_key", "account_id", "job_id", "predicted_category",
-                                   *M.PROB_COLUMNS, "confidence")
+
+def score_new_jobs(spark, sf_dir, days: int = 30):
+    """Jobs of the last ``days`` days, scored with the model trained before them."""
+    cutoff = DEFAULT.as_of - timedelta(days=days)
+    return new_job_scores(_t(spark, sf_dir), model_before(spark, sf_dir, cutoff), cutoff)
 
 
 # ---- Evaluation on stand-in scores --------------------------------------------------
@@ -484,12 +499,12 @@ def rule_model_disagreements(spark, sf_dir):
 # ---- Recommendations on stand-in scores ---------------------------------------------
 
 def recommend_next_action(spark, sf_dir):
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     return A.recommend_next_action(t.fixture, t.st)
 
 
 def action_distribution(spark, sf_dir):
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     return A.action_distribution(A.recommend_next_action(t.fixture, t.st))
 
 
@@ -502,22 +517,22 @@ def rule_vs_model_counts(spark, sf_dir):
 
 
 def money_by_category(spark, sf_dir):
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     return A.money_by_category(t.fixture, t.st)
 
 
 def actionable_money(spark, sf_dir):
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     return A.actionable_money(t.fixture, t.st)
 
 
 def account_summary(spark, sf_dir):
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     return A.account_summary(t.fixture, t.st)
 
 
 def final_output(spark, sf_dir):
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     return A.final_output(t.fixture, t.st, t.fe_account, t.state.medians)
 
 
@@ -536,5 +551,5 @@ def collection_priority_by_account(spark, sf_dir):
     Runs on the stand-in scores like the other recommendation jobs; a
     production run passes the model's scores to ``actions.collection_priority``.
     """
-    t = _t(spark, sf_dir)
+    t = _t(spark, sf_dir).written()
     return A.collection_priority(A.next_best_action(t.fixture, t.st), t.st)

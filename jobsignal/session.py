@@ -29,15 +29,28 @@ DEFAULT_CONF = {
 # The triage plans carry wide CASE projections and many aliases; inferring
 # filters from their constraints grows combinatorially while adding nothing
 # (every filter the jobs need is written explicitly), so it is switched off.
-PLAN_CONF = {"spark.sql.constraintPropagation.enabled": "false"}
+# Requiring all keys makes every aggregate and window shuffle on its full key:
+# after the cohort join Spark would otherwise keep the partitioning by account,
+# which leaves all rows of a large account in one task.
+PLAN_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
+}
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the planner settings the triage plans rely on to ``spark``."""
-    for k, v in PLAN_CONF.items():
-        if spark.conf.get(k, None) != v:
-            spark.conf.set(k, v)
-    return spark
+    """A session with the planner settings the triage plans rely on.
+
+    It shares the context of ``spark`` and copies its settings; the caller's own
+    session, and so the plans of its other queries, stay as they are.
+    """
+    if all(spark.conf.get(k, None) == v for k, v in PLAN_CONF.items()):
+        return spark
+    own = spark.newSession()
+    for k, v in {**spark.conf.getAll, **PLAN_CONF}.items():
+        if spark.conf.isModifiable(k):
+            own.conf.set(k, v)
+    return own
 
 
 def build_session(master: str | None = None, app_name: str = "jobsignal", **conf) -> SparkSession:
@@ -77,6 +90,18 @@ def workspace(spark: SparkSession, job: str, *parts: str) -> str:
     return path
 
 
+def source_stamp(spark: SparkSession, folder: str) -> str:
+    """Changes whenever files in ``folder`` are added, replaced or removed: bytes, number
+    of files and time of change of every table in it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    seen = []
+    for f in fs.listStatus(where):
+        size = fs.getContentSummary(f.getPath())
+        seen.append((f.getPath().getName(), size.getLength(), size.getFileCount(), f.getModificationTime()))
+    return repr(sorted(seen))
+
+
 def materialize(df, label: str = "table"):
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 

@@ -1,60 +1,62 @@
-"""Versioned Parquet table with a commit log, for atomic, replay-safe upserts.
+"""A current-state table kept as one Parquet part per batch of changes.
 
-Each commit writes the whole table as ``v=<n>/`` and then appends one record
-to ``_commits`` naming the batches it holds. Readers use the newest committed
-version, so a stop during a write leaves the previous version in force; a
-batch whose id is already in the log is not applied again.
+Writing a batch costs as much as the batch holds, however large the table is.
+Readers take the latest row per key over all parts, so a batch that is written
+again, or in another order, changes nothing. ``compact`` folds all parts into a
+new base; parts from before it are no longer read and can be removed by the
+folder's own retention.
 """
 
 from __future__ import annotations
 
-import json
-import os
-from collections.abc import Callable, Sequence
+import re
+import uuid
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark, self.root, self.schema = spark, root, schema
+class LatestTable:
+    """``key`` names an entity, ``order`` says which of its rows is the latest."""
 
-    def commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.schema("version long, batches string").json(
-                os.path.join(self.root, "_commits")).collect()
-        except AnalysisException:
-            return []
-        return sorted(({"version": r["version"], "batches": json.loads(r["batches"])} for r in rows),
-                      key=lambda c: c["version"])
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str],
+                 order: str = "entity_revision"):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.key, self.order = key, order
 
-    def version(self) -> int:
-        c = self.commits()
-        return c[-1]["version"] if c else 0
+    def parts(self) -> tuple[int, list[str]]:
+        """The newest generation and the complete parts that it consists of.
 
-    def committed_batches(self) -> set:
-        return {b for c in self.commits() for b in c["batches"]}
+        Spark puts a ``_SUCCESS`` file into a folder once all of it is written,
+        so a stop during a write leaves the table as it was.
+        """
+        jvm = self.spark._jvm
+        where = jvm.org.apache.hadoop.fs.Path(f"{self.root}/*/_SUCCESS")
+        found = where.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(where) or []
+        names = [f.getPath().getParent().getName() for f in found]
+        generation = max([int(m[1]) for n in names if (m := re.match(r"base-(\d+)-", n))], default=0)
+        return generation, [n for n in names if int(n.split("-")[1]) >= generation]
 
-    def read(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
+    def rows(self) -> DataFrame:
+        """All stored rows, also those that later ones replace."""
+        _, parts = self.parts()
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(os.path.join(self.root, f"v={v}"))
-
-    def apply(self, batch_ids: Sequence[str], update: Callable[[DataFrame], DataFrame]) -> int:
-        """Commit ``update(current table)`` for the batches not yet committed."""
-        done = self.committed_batches()
-        todo = [b for b in batch_ids if b not in done]
-        if not todo:
-            return self.version()
-        v = self.version() + 1
-        update(self.read()).write.mode("overwrite").parquet(os.path.join(self.root, f"v={v}"))
-        self.spark.createDataFrame([(v, json.dumps(sorted(todo)))], "version long, batches string") \
-            .coalesce(1).write.mode("append").json(os.path.join(self.root, "_commits"))
-        return v
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{p}" for p in parts])
+
+    def read(self) -> DataFrame:
+        return keep_latest(self.rows(), self.key, self.order)
+
+    def add(self, changes: DataFrame) -> None:
+        generation, _ = self.parts()
+        changes.write.parquet(f"{self.root}/part-{generation}-{uuid.uuid4().hex}")
+
+    def compact(self) -> None:
+        """Start a new generation from the latest rows. No batch may be added meanwhile."""
+        generation, _ = self.parts()
+        self.read().write.parquet(f"{self.root}/base-{generation + 1}-{uuid.uuid4().hex}")
 
 
 def keep_latest(df: DataFrame, key: Sequence[str], order: str = "entity_revision") -> DataFrame:

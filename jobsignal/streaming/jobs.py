@@ -1,16 +1,14 @@
 """Continuous current state and engagement from streamed logs.
 
-* Job and child change logs: each micro-batch is upserted into a versioned
-  current-state table inside ``foreachBatch``; the batch id is the commit id,
-  so a batch replayed after a stop is not applied twice, and the stream's
-  checkpoint makes a restart resume from the last committed offsets.
-* UI actions: ``dropDuplicates`` over all six columns with a watermark on
-  ``ingested_at`` (the arrival time), appended to a Parquet sink whose commit
-  log gives exactly-once output. Exact copies share ``ingested_at``, so the
-  watermark bounds the state without letting a copy through.
-* Account engagement: the deduplicated actions of cohort accounts are folded
-  per (account, category) into a versioned table (counts, first and last
-  date); the per-account figures are derived from it.
+* Job and child change logs: ``foreachBatch`` adds each micro-batch to a
+  current-state table as a part of its own; readers take the highest revision, so
+  a batch replayed after a stop changes nothing.
+* UI actions: each micro-batch is deduplicated, then compared with the rows
+  written before. Exact copies share ``ingested_at``, so only the written rows of
+  the batch's load days are read. However late a copy or a new action arrives,
+  the first is dropped and the second is kept.
+* Account engagement: the figures of the accounts in a batch are computed anew
+  from the deduplicated actions.
 
 ``run_to_end`` processes everything available and stops (``availableNow``),
 which is also how a scheduled job keeps the tables current.
@@ -20,14 +18,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, _parse_datatype_string
 
 from jobsignal.config import DEFAULT, TriageConfig
-from jobsignal.functions import calendar_days_to
-from jobsignal.sources.current import job_key
+from jobsignal.functions import utc_day_number
+from jobsignal.operators.features import fe_account_features
+from jobsignal.plans.incremental import job_state_table, merge_job_batch
 from jobsignal.sources.schemas import ENTITY_ID, SCHEMAS
-from jobsignal.sources.versioned import VersionedTable, keep_latest
+from jobsignal.sources.versioned import LatestTable, keep_latest
 
 CHILD_LOGS = (
     ("quote", "quote_changes", "last_quote_event_ts"),
@@ -60,21 +61,12 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 # ---- Jobs -----------------------------------------------------------------------------
 
-def job_table(spark: SparkSession, root: str) -> VersionedTable:
-    from jobsignal.plans.incremental import job_state_table
-    return job_state_table(spark, os.path.join(root, "jobs"))
-
-
 def stream_job_state(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
-    from jobsignal.plans.incremental import merge_job_batch
-    table = job_table(spark, root)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_job_batch(table, [f"batch={batch_id}"], batch)
-
-    run_to_end(read_stream(spark, source, "job_changes", max_files).writeStream.foreachBatch(upsert),
+    table = job_state_table(spark, os.path.join(root, "jobs"))
+    run_to_end(read_stream(spark, source, "job_changes", max_files).writeStream
+               .foreachBatch(lambda batch, _: merge_job_batch(table, batch)),
                os.path.join(root, "_checkpoint_jobs"))
-    return table.read()
+    return table.read().drop("_day")
 
 
 # ---- Children -------------------------------------------------------------------------
@@ -82,14 +74,14 @@ def stream_job_state(spark: SparkSession, source: str, root: str, max_files: int
 CHILD_SCHEMA = "account_id string, child_id bigint, job_id bigint, entity_revision int, last_event_ts timestamp"
 
 
-def child_table(spark: SparkSession, root: str, entity: str) -> VersionedTable:
-    from pyspark.sql.types import _parse_datatype_string
-    return VersionedTable(spark, os.path.join(root, entity), _parse_datatype_string(CHILD_SCHEMA))
+def child_table(spark: SparkSession, root: str, entity: str) -> LatestTable:
+    return LatestTable(spark, os.path.join(root, entity), _parse_datatype_string(CHILD_SCHEMA),
+                       ("account_id", "child_id"))
 
 
 def stream_child_state(spark: SparkSession, sources: dict[str, str], root: str,
                        max_files: int | None = None) -> DataFrame:
-    """Union the four child streams; upsert each type into its own table."""
+    """Union the four child streams; each type has its own table."""
     streams = None
     for entity, name, ts in CHILD_LOGS:
         s = read_stream(spark, sources[name], name, max_files).select(
@@ -101,9 +93,7 @@ def stream_child_state(spark: SparkSession, sources: dict[str, str], root: str,
         batch = batch.persist()
         for entity, _, _ in CHILD_LOGS:
             rows = batch.where(F.col("entity") == entity).drop("entity")
-            child_table(spark, root, entity).apply(
-                [f"batch={batch_id}"],
-                lambda base, rows=rows: keep_latest(base.unionByName(rows), ("account_id", "child_id")))
+            child_table(spark, root, entity).add(keep_latest(rows, ("account_id", "child_id")))
         batch.unpersist()
 
     run_to_end(streams.writeStream.foreachBatch(upsert), os.path.join(root, "_checkpoint_children"))
@@ -119,64 +109,49 @@ def stream_child_state(spark: SparkSession, sources: dict[str, str], root: str,
 UI_COLUMNS = ("account_id", "action_timestamp", "action_date", "event_name", "action_category", "ingested_at")
 
 
-def deduplicated_actions(stream: DataFrame, delay: str = "10 days") -> DataFrame:
-    return stream.withWatermark("ingested_at", delay).dropDuplicates(list(UI_COLUMNS))
+def written_actions(spark: SparkSession, path: str) -> DataFrame:
+    schema = StructType([*SCHEMAS["ui_actions"].fields, StructField("load_day", LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # nothing written yet
+        return spark.createDataFrame([], schema)
 
 
-def stream_ui_dedup(spark: SparkSession, source: str, root: str, max_files: int | None = None,
-                    delay: str = "10 days") -> DataFrame:
-    out = os.path.join(root, "actions")
-    w = deduplicated_actions(read_stream(spark, source, "ui_actions", max_files), delay) \
-        .writeStream.format("parquet").outputMode("append").option("path", out)
-    run_to_end(w, os.path.join(root, "_checkpoint_actions"))
-    return spark.read.schema(SCHEMAS["ui_actions"]).parquet(out)
+def add_new_actions(batch: DataFrame, path: str) -> None:
+    """Append the rows of ``batch`` that are not at ``path`` yet, one copy of each."""
+    rows = batch.select(*UI_COLUMNS).distinct().withColumn("load_day", utc_day_number("ingested_at").cast("long"))
+    days = [r[0] for r in rows.select("load_day").distinct().collect()]
+    old = written_actions(batch.sparkSession, path).where(F.col("load_day").isin(*days)).alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (*UI_COLUMNS, "load_day")]
+    rows.alias("new").join(old, same, "left_anti").write.mode("append").partitionBy("load_day").parquet(path)
 
 
-ENGAGEMENT_SCHEMA = "account_id string, action_category string, n long, first_date date, last_date date"
-
-
-def engagement_table(spark: SparkSession, root: str) -> VersionedTable:
-    from pyspark.sql.types import _parse_datatype_string
-    return VersionedTable(spark, os.path.join(root, "engagement"), _parse_datatype_string(ENGAGEMENT_SCHEMA))
+def stream_ui_dedup(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
+    out = os.path.join(root, "actions")
+    run_to_end(read_stream(spark, source, "ui_actions", max_files).writeStream
+               .foreachBatch(lambda batch, _: add_new_actions(batch, out)),
+               os.path.join(root, "_checkpoint_actions"))
+    return written_actions(spark, out).select(*UI_COLUMNS)
 
 
-def fold_engagement(base: DataFrame, actions: DataFrame) -> DataFrame:
-    """Add new actions to the per-(account, category) counts and date range."""
-    new = actions.groupBy("account_id", "action_category").agg(
-        F.count("*").alias("n"), F.min("action_date").alias("first_date"), F.max("action_date").alias("last_date"))
-    both = base.unionByName(new)
-    return both.groupBy("account_id", "action_category").agg(
-        F.sum("n").alias("n"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+def engagement_table(spark: SparkSession, root: str) -> LatestTable:
+    figures = fe_account_features(spark.createDataFrame([], SCHEMAS["ui_actions"]))
+    schema = StructType([*figures.schema.fields, StructField("batch", LongType())])
+    return LatestTable(spark, os.path.join(root, "engagement"), schema, ("account_id",), "batch")
 
 
-def account_engagement(table: DataFrame, cfg: TriageConfig = DEFAULT) -> DataFrame:
-    acc = table.groupBy("account_id").agg(
-        F.sum("n").alias("fe_total_action_count"),
-        F.count("action_category").alias("fe_distinct_action_categories"),
-        F.min("first_date").alias("first_action_date"), F.max("last_date").alias("last_action_date"))
-    span = F.datediff("last_action_date", "first_action_date") + 1
-    return acc.select(
-        "account_id", F.col("fe_total_action_count").cast("long"),
-        F.col("fe_distinct_action_categories").cast("long"), "last_action_date",
-        F.coalesce(calendar_days_to("last_action_date", cfg.as_of).cast("double"), F.lit(0.0))
-         .alias("fe_days_since_last_action"),
-        F.coalesce(F.col("fe_total_action_count") / F.greatest(F.lit(1), span), F.lit(0.0))
-         .alias("fe_action_velocity"))
+def stream_engagement(spark: SparkSession, source: str, cohort_members: DataFrame, root: str,
+                      max_files: int | None = None, cfg: TriageConfig = DEFAULT) -> DataFrame:
+    table, actions = engagement_table(spark, root), os.path.join(root, "actions")
+    stream = read_stream(spark, source, "ui_actions", max_files).join(cohort_members.select("account_id"), "account_id", "left_semi")
 
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        add_new_actions(batch, actions)
+        own = written_actions(batch.sparkSession, actions).join(batch.select("account_id").distinct(), "account_id", "left_semi")
+        table.add(fe_account_features(own, cfg).withColumn("batch", F.lit(batch_id).cast("long")))
 
-def stream_engagement(spark: SparkSession, source: str, cohort_members: DataFrame, root: str,
-                      max_files: int | None = None, delay: str = "10 days",
-                      cfg: TriageConfig = DEFAULT) -> DataFrame:
-    table = engagement_table(spark, root)
-    cohort = cohort_members.select("account_id")
-    stream = read_stream(spark, source, "ui_actions", max_files).join(cohort, "account_id", "left_semi")
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        table.apply([f"batch={batch_id}"], lambda base: fold_engagement(base, batch))
-
-    run_to_end(deduplicated_actions(stream, delay).writeStream.foreachBatch(fold),
-               os.path.join(root, "_checkpoint_engagement"))
-    return account_engagement(table.read(), cfg)
+    run_to_end(stream.writeStream.foreachBatch(refresh), os.path.join(root, "_checkpoint_engagement"))
+    return table.read().drop("batch", "first_action_date")
 
 
 # ---- Named jobs ---------------------------------------------------------------------------

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from jobsignal.functions import utc_day_number
-from jobsignal.plans.incremental import job_state_table, merge_job_batch, replay_by_day
+from jobsignal.plans.incremental import job_state_table, merge_job_batch, merge_new_days
 from jobsignal.queries import Triage
 from jobsignal.sources.current import current_jobs
 from jobsignal.sources.readers import read_source
@@ -99,20 +99,49 @@ def test_engagement_stream_matches_batch_features(spark, sf001):
         assert g["fe_days_since_last_action"] == r["fe_days_since_last_action"]
 
 
-def test_incremental_merge_is_idempotent_and_order_free(spark, sf001):
+def test_actions_out_of_ingest_order_are_kept_once(spark):
+    """Files arrive newest first, with copies in later files; the rows are made up."""
+    at = lambda day: f"timestamp'2026-01-{day:02d} 10:00:00'"
+    files = [[("a", 25), ("b", 25), ("a", 25)], [("a", 3), ("b", 25)], [("c", 1), ("a", 3), (None, 14)]]
+    work = tempfile.mkdtemp(prefix="stream-late-")
+    src = os.path.join(work, "source")
+    os.makedirs(src)
+    rows = []
+    for i, part in enumerate(files):
+        sql = " union all ".join(
+            f"select {f'{k!r}' if k else 'null'} account_id, {at(d)} action_timestamp, date'2026-01-01' action_date, "
+            f"'e' event_name, 'Note Added' action_category, {at(d)} ingested_at" for k, d in part)
+        df = spark.sql(sql)
+        rows.append(df)
+        df.coalesce(1).write.parquet(os.path.join(work, f"part{i}"))
+    for i in range(3):
+        _stage([os.path.join(work, f"part{i}")], src)
+        out = ST.stream_ui_dedup(spark, src, os.path.join(work, "state"), max_files=1)
+    want = rows[0].union(rows[1]).union(rows[2]).distinct()
+    assert _set(out) == _set(want.select(*ST.UI_COLUMNS)) and out.count() == 5
+    ST.add_new_actions(rows[1], os.path.join(work, "state", "actions"))  # a batch that is replayed
+    assert ST.written_actions(spark, os.path.join(work, "state", "actions")).count() == 5
+
+
+def test_merge_order_replay_and_compaction_change_nothing(spark, sf001):
     raw = read_source(spark, sf001, "job_changes")
     exp = _set(current_jobs(raw))
-    root = tempfile.mkdtemp(prefix="merge-")
-    assert _set(replay_by_day(spark, raw, root, max_batches_per_commit=40)) == exp
-    table = job_state_table(spark, root)
-    v = table.version()
-    merge_job_batch(table, ["day=replayed"], raw.where(utc_day_number("loaded_at") % 2 == 0))
-    assert _set(table.read()) == exp and table.version() == v + 1
-    merge_job_batch(table, ["day=replayed"], raw)  # the same batch id again: no new commit
-    assert table.version() == v + 1
-    other = job_state_table(spark, tempfile.mkdtemp(prefix="merge-rev-"))
-    days = sorted(r[0] for r in raw.select(utc_day_number("loaded_at")).distinct().collect())
-    half = len(days) // 2
-    merge_job_batch(other, ["late"], raw.where(utc_day_number("loaded_at").isin(*days[half:])))
-    merge_job_batch(other, ["early"], raw.where(utc_day_number("loaded_at").isin(*days[:half])))
-    assert _set(other.read()) == exp
+    table = job_state_table(spark, tempfile.mkdtemp(prefix="merge-"))
+    even = utc_day_number("loaded_at") % 2 == 0
+    for rows in (raw.where(~even), raw.where(even), raw.where(~even)):
+        merge_job_batch(table, rows)
+    assert _set(table.read().drop("_day")) == exp
+    table.compact()
+    assert len(table.parts()[1]) == 1 and _set(table.read().drop("_day")) == exp
+    merge_job_batch(table, raw)
+    assert len(table.parts()[1]) == 2 and _set(table.read().drop("_day")) == exp
+
+
+def test_a_second_load_on_the_same_day_is_merged(spark, sf001):
+    raw = read_source(spark, sf001, "job_changes")
+    day = raw.agg(F.max(utc_day_number("loaded_at"))).first()[0]
+    late = (utc_day_number("loaded_at") == day) & (F.xxhash64("account_id", "job_id", "entity_revision") % 2 == 0)
+    assert raw.where(late).count() > 0
+    root = tempfile.mkdtemp(prefix="merge-day-")
+    merge_new_days(spark, raw.where(~late), root)
+    assert _set(merge_new_days(spark, raw, root)) == _set(current_jobs(raw))
