@@ -9,9 +9,9 @@ sources, medians, moments, model weights).
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, fields, replace
-from datetime import datetime, timedelta
-from functools import cached_property
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta, timezone
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from jobsignal.config import DEFAULT, TriageConfig
 from jobsignal.operators import actions as A
 from jobsignal.operators import features as FE
+from jobsignal.operators import history as H
 from jobsignal.operators import metrics as M
 from jobsignal.operators import profile as P
 from jobsignal.operators import state as S
@@ -442,11 +443,7 @@ def model_before(spark: SparkSession, sf_dir: str, cutoff: datetime) -> TriageMo
     path = workspace(spark, "model_before", os.path.abspath(sf_dir), source_stamp(spark, sf_dir), cutoff.isoformat())
     if read_marker(spark, f"{path}/done") is None:
         t = _t(spark, sf_dir)
-        old = {f.name: getattr(t.src, f.name) for f in fields(t.src)}
-        for name, df in old.items():
-            arrival = {"loaded_at", "ingested_at"} & set(df.columns)
-            old[name] = df.where(F.col(arrival.pop()) < F.lit(cutoff)) if arrival else df
-        Triage(t.spark, replace(t.src, **old), t.cfg).written().model.save(f"{path}/model")
+        Triage(t.spark, H.sources_before(t.src, cutoff), t.cfg).written().model.save(f"{path}/model")
         write_marker(spark, f"{path}/done", {})
     return TriageModel.load(spark, f"{path}/model")
 
@@ -553,3 +550,46 @@ def collection_priority_by_account(spark, sf_dir):
     """
     t = _t(spark, sf_dir).written()
     return A.collection_priority(A.next_best_action(t.fixture, t.st), t.st)
+
+
+# ---- History ------------------------------------------------------------------------
+
+def as_of(t: Triage, at: datetime) -> Triage:
+    """The same jobs as they would have come out at ``at``: rows loaded before it only,
+    ages measured against it."""
+    return Triage(t.spark, H.sources_before(t.src, at), replace(t.cfg, as_of=at))
+
+
+def change_log_audit(spark, sf_dir):
+    return H.change_log_audit(_t(spark, sf_dir).src)
+
+
+def lifecycle_stage_times(spark, sf_dir):
+    t = _t(spark, sf_dir)
+    return H.lifecycle_stage_times(t.src, t.cur.jobs)
+
+
+def triage_history(spark, sf_dir):
+    """Each month's labels are written on their own, then summed up."""
+    t, last = _t(spark, sf_dir), DEFAULT.as_of
+    months = [datetime(last.year - (m > last.month), m, 1, tzinfo=timezone.utc)
+              for m in [*range(last.month + 1, 13), *range(1, last.month + 1)]]
+    labels = [materialize(as_of(t, m).labels.select(F.lit(m.date()).alias("run_date"), "job_key", "v1_category", "v1_money_at_risk"),
+                          f"labels-{m:%Y-%m}") for m in months]
+    return H.monthly_summary(reduce(DataFrame.unionByName, labels), months)
+
+
+def action_outcomes(spark, sf_dir, days: int = 7):
+    """Compares the recommendations of ``days`` days ago with today's."""
+    new = _t(spark, sf_dir)
+    old = as_of(new, new.cfg.as_of - timedelta(days=days)).written()
+    now = new.written()
+    before, after = (A.recommend_next_action(t.fixture, t.st) for t in (old, now))
+    return H.action_outcomes(before, after, old.cur, now.cur)
+
+
+def model_drift_report(spark, sf_dir, days: int = 7):
+    """Compares today's scores with those of ``days`` days ago."""
+    new = _t(spark, sf_dir)
+    old = as_of(new, new.cfg.as_of - timedelta(days=days))
+    return H.model_drift_report(old.fixture, new.fixture, new.src.cohort_members)
