@@ -71,6 +71,7 @@ class TriageConfig:
     noise_salt: str = "noise0"
     noise_step_salt: str = "step0"
     split_salt: str = "split42"
+    fold_salt: str = "fold0"
     test_share: float = 0.3
     top_lead_sources: int = 5
     extra: dict = field(default_factory=dict)

@@ -269,6 +269,8 @@ class FeatureState:
 
     lead_sources: list[str] = field(default_factory=list)
     medians: dict[str, float | None] = field(default_factory=dict)
+    #: Further columns for the model, which the caller joins to the matrix.
+    extra: list[str] = field(default_factory=list)
 
     @property
     def lead_columns(self) -> list[str]:
@@ -284,7 +286,7 @@ class FeatureState:
     @property
     def feature_names(self) -> list[str]:
         return [*RECENCY, *FREQUENCY, *FINANCIAL, *LOGS, *LIFECYCLE, *BEHAVIOURAL, *BACKEND,
-                *self.lead_columns, *FRONTEND]
+                *self.lead_columns, *FRONTEND, *self.extra]
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)

@@ -7,15 +7,15 @@ run as of that instant: rows loaded later never change its result.
 from __future__ import annotations
 
 from dataclasses import fields, replace
-from datetime import datetime
+from datetime import date, datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsignal import config as C
 from jobsignal.functions import norm_status
-from jobsignal.operators.metrics import PROB_COLUMNS
+from jobsignal.operators.metrics import PROB_COLUMNS, quality_by
 from jobsignal.sources.cohort import Curated
 from jobsignal.sources.current import job_key
 from jobsignal.sources.readers import Sources
@@ -33,6 +33,12 @@ def sources_before(src: Sources, cutoff: datetime) -> Sources:
     return replace(src, **{n: df.where(F.col(arrival[n]) < F.lit(cutoff)) for n, df in tables.items() if arrival[n]})
 
 
+def month_starts(last: datetime, count: int) -> list[datetime]:
+    """The first instants of ``count`` months up to that of ``last``, the oldest first."""
+    months = [last.year * 12 + last.month - 1 - k for k in reversed(range(count))]
+    return [datetime(m // 12, m % 12 + 1, 1, tzinfo=timezone.utc) for m in months]
+
+
 def change_log_audit(src: Sources) -> DataFrame:
     """Per change log: repeated rows, lost revisions, untrustworthy flags, late revisions."""
     out = []
@@ -145,3 +151,26 @@ def model_drift_report(train: DataFrame, new: DataFrame, cohort_members: DataFra
     return both.select("cohort_name", "category", F.coalesce("train_jobs", F.lit(0)).alias("train_jobs"), "new_jobs", "train_share", "new_share",
                        change.alias("share_change"), "train_mean_prob", "new_mean_prob",
                        (F.col("new_mean_prob") - F.col("train_mean_prob")).alias("prob_change"), whole.alias("mix_shift"))
+
+
+def seen_before(scores: DataFrame, known: DataFrame) -> DataFrame:
+    """Scores with job_group: 'seen' for jobs of ``known``, 'new' for the others."""
+    seen = known.select("job_key", F.lit("seen").alias("_seen"))
+    return scores.join(seen, "job_key", "left").select(
+        "job_key", F.coalesce("_seen", F.lit("new")).alias("job_group"), "v1_category", "predicted_category", *PROB_COLUMNS)
+
+
+def backtest_report(spark: SparkSession, scored: list[DataFrame], trained: dict[date, int]) -> DataFrame:
+    """How well each month's model did on the next run, for seen and new jobs.
+
+    ``scored`` has one table per tested run (tested_at, job_group, labels and scores),
+    ``trained`` the number of training jobs per tested run. A run without training jobs
+    has no table; its groups are empty.
+    """
+    rows = [(at, group, n) for at, n in trained.items() for group in ("seen", "new")]
+    grid = spark.createDataFrame(rows, "tested_at date, job_group string, n_train long")
+    if not scored:
+        return grid.selectExpr("*", "0L n_test", *[f"double(null) {c}" for c in ("commonest_share", "accuracy", "macro_auc")])
+    found = quality_by(reduce(DataFrame.unionByName, scored), ["tested_at", "job_group"])
+    return grid.join(found, ["tested_at", "job_group"], "left").select(
+        "tested_at", "job_group", "n_train", F.coalesce("n_rows", F.lit(0)).alias("n_test"), "commonest_share", "accuracy", "macro_auc")

@@ -9,6 +9,8 @@ work runs on per-(class, score) counts with distributed running sums.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,25 +103,24 @@ def classification_report(scores: DataFrame) -> DataFrame:
     return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _score_counts(scores: DataFrame) -> DataFrame:
-    """(class, score, pos, neg) for every class and distinct score on test rows."""
-    t = test_rows(scores)
+def _score_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """(class, score, pos, neg) for every class and distinct score, per group of ``by``."""
     per_class = F.explode(F.array(*[
         F.struct(F.lit(c).alias("class"), F.col(PROB_COLUMNS[i]).alias("score"),
                  (F.col("v1_category") == c).cast("long").alias("pos"))
         for i, c in enumerate(C.CATEGORIES)]))
-    long = t.select(per_class.alias("r")).select("r.*")
-    return long.groupBy("class", "score").agg(F.sum("pos").alias("pos"),
-                                              F.sum(1 - F.col("pos")).alias("neg"))
+    long = rows.select(*by, per_class.alias("r")).select(*by, "r.*")
+    return long.groupBy(*by, "class", "score").agg(F.sum("pos").alias("pos"),
+                                                   F.sum(1 - F.col("pos")).alias("neg"))
 
 
-def _class_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("class").agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
+def _class_totals(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    return counts.groupBy(*by, "class").agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
 
 
 def roc_curve(scores: DataFrame) -> DataFrame:
     """One point per class and distinct test score: fpr and tpr at score >= s."""
-    counts = _score_counts(scores)
+    counts = _score_counts(test_rows(scores))
     cum = running_totals(counts, ["class"], "score", ["pos", "neg"], descending=True)
     out = cum.join(F.broadcast(_class_totals(counts)), "class")  # four rows
     return out.select("class", F.col("score").alias("threshold"),
@@ -127,28 +128,42 @@ def roc_curve(scores: DataFrame) -> DataFrame:
                       F.try_divide(F.col("pos_cum").cast("double"), F.col("_P")).alias("tpr"))
 
 
-def roc_auc(scores: DataFrame) -> DataFrame:
-    """Per class: share of (positive, negative) pairs ranked right, ties half.
+def class_areas(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``by`` and class: share of (positive, negative) pairs ranked right,
+    ties half; null where one side is missing.
 
     Summed over distinct scores s: pos(s) * (negatives below s + neg(s) / 2).
     """
-    spark = scores.sparkSession
-    counts = _score_counts(scores)
-    cum = running_totals(counts, ["class"], "score", ["neg"], descending=True)
-    tot = _class_totals(counts)
-    j = cum.join(F.broadcast(tot), "class")
+    groups = [*by, "class"]
+    counts = _score_counts(rows, by)
+    cum = running_totals(counts, groups, "score", ["neg"], descending=True)
+    j = cum.join(_class_totals(counts, by), groups)
     below = F.col("_N") - F.col("neg_cum")
-    per = j.groupBy("class").agg(
+    per = j.groupBy(*groups).agg(
         F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("_s"),
         F.first("_P").alias("_P"), F.first("_N").alias("_N"))
-    auc = per.select("class", F.when((F.col("_P") > 0) & (F.col("_N") > 0),
-                                     F.col("_s") / (F.col("_P") * F.col("_N"))).alias("auc"))
-    grid = spark.createDataFrame([(c,) for c in C.CATEGORIES], "class string")
-    classes = grid.join(auc, "class", "left")
+    return per.select(*groups, F.when((F.col("_P") > 0) & (F.col("_N") > 0),
+                                      F.col("_s") / (F.col("_P") * F.col("_N"))).alias("auc"))
+
+
+def roc_auc(scores: DataFrame) -> DataFrame:
+    """Area under each class's ROC curve on the test rows, and their plain mean."""
+    grid = scores.sparkSession.createDataFrame([(c,) for c in C.CATEGORIES], "class string")
+    classes = grid.join(class_areas(test_rows(scores)), "class", "left")
     macro = classes.agg(F.avg("auc").alias("auc")).select(F.lit("macro").alias("class"), "auc")
     return classes.unionByName(macro)
 
 
+def quality_by(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group of ``by``, over all of its rows: n_rows, commonest_share (of its commonest
+    label), accuracy and macro_auc."""
+    actual = F.col("v1_category")
+    most = F.greatest(*[F.count_if(actual == c) for c in C.CATEGORIES])
+    counts = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), (most / F.count("*")).alias("commonest_share"),
+                                   F.avg((actual == F.col("predicted_category")).cast("double")).alias("accuracy"))
+    return counts.join(class_areas(rows, by).groupBy(*by).agg(F.avg("auc").alias("macro_auc")), [*by])
+
+
 def rule_model_agreement(scores: DataFrame) -> DataFrame:
     agg = scores.agg(F.count("*").alias("n_jobs"),
                      F.count_if(F.col("predicted_category") == F.col("v1_category")).alias("n_agree"))

@@ -1,4 +1,4 @@
-"""Reproducible stratified train / test split.
+"""Reproducible stratified train / test split, and folds for cross-validation.
 
 Within each category of n jobs the test set holds floor(share * n + 0.5) jobs:
 those with the smallest H(split salt, job_key), ties by job_key.
@@ -19,18 +19,29 @@ from jobsignal.config import DEFAULT, TriageConfig
 from jobsignal.functions import hash32
 
 
-def stratified_split(noisy: DataFrame, cfg: TriageConfig = DEFAULT, label: str = "noisy_category",
-                     bucket_bits: int = 10) -> DataFrame:
-    """Add ``in_test`` to each row of ``noisy`` (job_key and ``label`` needed)."""
-    keys = noisy.select("job_key", label).withColumn("_h", hash32(cfg.split_salt, "job_key")) \
-                .withColumn("_b", F.shiftright("_h", 32 - bucket_bits))
+def category_ranks(rows: DataFrame, salt: str, label: str, bucket_bits: int = 10) -> DataFrame:
+    """Each job's place (from 1) in its category, ordered by a salted hash of its key, and
+    the category's size: job_key, place, size."""
+    keys = rows.select("job_key", label).withColumn("_h", hash32(salt, "job_key")) \
+               .withColumn("_b", F.shiftright("_h", 32 - bucket_bits))
     sizes = keys.groupBy(label, "_b").agg(F.count("*").alias("_nb"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(label, "_b", F.coalesce(F.sum("_nb").over(before), F.lit(0)).alias("_off"),
-                           F.sum("_nb").over(Window.partitionBy(label)).alias("_n"))
+                           F.sum("_nb").over(Window.partitionBy(label)).alias("size"))
     in_bucket = Window.partitionBy(label, "_b").orderBy("_h", "job_key")
     ranked = keys.withColumn("_r", F.row_number().over(in_bucket))
-    test_n = F.floor(F.lit(cfg.test_share) * F.col("_n") + F.lit(0.5))
-    flags = ranked.join(F.broadcast(offsets), [label, "_b"]) \
-                  .select("job_key", ((F.col("_off") + F.col("_r")) <= test_n).alias("in_test"))
+    return ranked.join(F.broadcast(offsets), [label, "_b"]) \
+                 .select("job_key", (F.col("_off") + F.col("_r")).alias("place"), "size")
+
+
+def stratified_split(noisy: DataFrame, cfg: TriageConfig = DEFAULT, label: str = "noisy_category") -> DataFrame:
+    """Add ``in_test`` to each row of ``noisy`` (job_key and ``label`` needed)."""
+    test_n = F.floor(F.lit(cfg.test_share) * F.col("size") + F.lit(0.5))
+    flags = category_ranks(noisy, cfg.split_salt, label).select("job_key", (F.col("place") <= test_n).alias("in_test"))
     return noisy.join(flags, "job_key", "left")
+
+
+def with_folds(rows: DataFrame, folds: int, cfg: TriageConfig = DEFAULT, label: str = "noisy_category") -> DataFrame:
+    """Add ``fold`` (from 0): every category is dealt evenly over the folds."""
+    dealt = category_ranks(rows, cfg.fold_salt, label).select("job_key", (F.col("place") % folds).cast("int").alias("fold"))
+    return rows.join(dealt, "job_key")

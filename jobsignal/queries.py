@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,12 +26,13 @@ from jobsignal.operators import state as S
 from jobsignal.operators.model import TriageModel, class_weights as _class_weights, fit_scaler, \
     sentinel_fill, standardize, train_classifier as _train
 from jobsignal.operators.rules import label_noise as _noise, triage_labels as _labels
-from jobsignal.operators.split import stratified_split as _split
+from jobsignal.operators.selection import Candidate, cross_validate
+from jobsignal.operators.split import stratified_split as _split, with_folds as _with_folds
 from jobsignal.operators.stats import pearson
 from jobsignal.sources import current as CUR
 from jobsignal.sources.cohort import Curated, cohort_filter, curate
 from jobsignal.plans.stages import read_marker, write_marker
-from jobsignal.session import materialize, prepare, source_stamp, workspace
+from jobsignal.session import materialize, prepare, side_by_side, source_stamp, workspace
 from jobsignal.sources.readers import Sources, load_sources
 
 
@@ -463,6 +464,19 @@ def score_new_jobs(spark, sf_dir, days: int = 30):
     return new_job_scores(_t(spark, sf_dir), model_before(spark, sf_dir, cutoff), cutoff)
 
 
+def model_selection_job(spark, sf_dir, folds: int = 3):
+    """Weaker and stronger penalties, and each account's actions per category as further
+    features, compared on the training rows of the split."""
+    t = _t(spark, sf_dir).written()
+    counts = FE.fe_category_counts(t.cur.fe_actions, t.cur.cohort_members)
+    names = [c for c in counts.columns if c != "account_id"]
+    train = t.training_matrix().where(~F.col("in_test")).join(counts, "account_id", "left")
+    train = materialize(_with_folds(materialize(train, "training_rows"), folds, t.cfg), "folds")
+    more = replace(t.state, extra=names)
+    return cross_validate(train, [Candidate("standard", 0.1, t.state), Candidate("standard", 1.0, t.state),
+                                  Candidate("standard", 10.0, t.state), Candidate("with_action_counts", 1.0, more)])
+
+
 # ---- Evaluation on stand-in scores --------------------------------------------------
 
 def fixture_scores(spark, sf_dir):
@@ -571,11 +585,13 @@ def lifecycle_stage_times(spark, sf_dir):
 
 def triage_history(spark, sf_dir):
     """Each month's labels are written on their own, then summed up."""
-    t, last = _t(spark, sf_dir), DEFAULT.as_of
-    months = [datetime(last.year - (m > last.month), m, 1, tzinfo=timezone.utc)
-              for m in [*range(last.month + 1, 13), *range(1, last.month + 1)]]
-    labels = [materialize(as_of(t, m).labels.select(F.lit(m.date()).alias("run_date"), "job_key", "v1_category", "v1_money_at_risk"),
-                          f"labels-{m:%Y-%m}") for m in months]
+    t, months = _t(spark, sf_dir), H.month_starts(DEFAULT.as_of, 12)
+
+    def label(m: datetime) -> DataFrame:
+        rows = as_of(t, m).labels.select(F.lit(m.date()).alias("run_date"), "job_key", "v1_category", "v1_money_at_risk")
+        return materialize(rows, f"labels-{m:%Y-%m}")
+
+    labels = side_by_side(t.spark, label, months)
     return H.monthly_summary(reduce(DataFrame.unionByName, labels), months)
 
 
@@ -593,3 +609,25 @@ def model_drift_report(spark, sf_dir, days: int = 7):
     new = _t(spark, sf_dir)
     old = as_of(new, new.cfg.as_of - timedelta(days=days))
     return H.model_drift_report(old.fixture, new.fixture, new.src.cohort_members)
+
+
+def backtest_model(spark, sf_dir, months: int = 3):
+    """Trains on each month's run and scores the next month's with the fitted state unchanged."""
+    t = _t(spark, sf_dir)
+    starts = H.month_starts(t.cfg.as_of, months + 1)
+
+    def run(at: datetime) -> tuple[Triage, int]:
+        own = as_of(t, at).written()
+        return own, own.matrix_fixed.count()
+
+    def test(k: int) -> DataFrame:
+        (before, _), (now, _) = runs[k - 1 : k + 1]
+        known = before.matrix_fixed
+        model = _train(known.withColumnRenamed("v1_category", "noisy_category"), before.state)
+        scores = model.score(FE.feature_matrix(now.st, now.fe_account, model.state, now.noisy))
+        return materialize(H.seen_before(scores, known).withColumn("tested_at", F.lit(starts[k].date())), "backtest")
+
+    runs = side_by_side(t.spark, run, starts)
+    trained = {starts[k].date(): runs[k - 1][1] for k in range(1, months + 1)}
+    scored = side_by_side(t.spark, test, [k for k in range(1, months + 1) if runs[k - 1][1]])
+    return H.backtest_report(t.spark, scored, trained)

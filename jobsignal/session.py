@@ -13,11 +13,17 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 import jobsignal
 
+T, R = TypeVar("T"), TypeVar("R")
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -112,3 +118,10 @@ def materialize(df, label: str = "table"):
     path = os.path.join(checkpoint_root(spark), "jobsignal", "materialized", f"{label}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Sequence[T], at_once: int = 4) -> list[R]:
+    """``work`` of every item, in order. It starts Spark jobs of its own; several run at a
+    time, so that one's waits leave no executor idle."""
+    with ThreadPool(at_once) as pool:
+        return pool.map(inheritable_thread_target(spark)(work), items, chunksize=1)
