@@ -1,9 +1,9 @@
 """Incremental upsert of job change rows into a current-state table.
 
-A run merges the rows loaded since the newest load day that the table holds, that
-day included: rows that arrived later on the same day are still taken, and merging
-a day again is harmless. Per (account_id, job_id) the row with the highest revision
-wins, whatever the order of the batches.
+A run reduces the change log to its current rows and adds those that the table lacks or
+holds in a lower revision only. When a row was loaded doesn't matter: one of an earlier
+day that shows up late is still taken. Per (account_id, job_id) the row with the highest
+revision wins, whatever the order of the batches.
 """
 
 from __future__ import annotations
@@ -13,34 +13,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsignal.functions import utc_day_number
 from jobsignal.sources.current import current_jobs
 from jobsignal.sources.versioned import LatestTable
 
 KEY = ("account_id", "job_id")
 
 
-def with_load_day(job_changes: DataFrame) -> DataFrame:
-    return job_changes.withColumn("_day", utc_day_number("loaded_at"))
-
-
 def job_state_table(spark: SparkSession, root: str) -> LatestTable:
     from jobsignal.sources.schemas import JOB_CHANGES
-    schema = current_jobs(with_load_day(spark.createDataFrame([], JOB_CHANGES))).schema
-    return LatestTable(spark, root, schema, KEY)
+    return LatestTable(spark, root, current_jobs(spark.createDataFrame([], JOB_CHANGES)).schema, KEY)
 
 
 def merge_job_batch(table: LatestTable, rows: DataFrame) -> None:
     """Upsert raw job change ``rows`` into ``table``."""
-    table.add(current_jobs(with_load_day(rows)))
+    table.add(current_jobs(rows))
 
 
 def merge_new_days(spark: SparkSession, job_changes: DataFrame, root: str) -> DataFrame:
-    """Merge what was loaded on or after the newest day in the table at ``root``."""
+    """Merge the jobs and revisions of ``job_changes`` that the table at ``root`` lacks."""
     table = job_state_table(spark, root)
-    newest = table.rows().agg(F.max("_day")).first()[0]
-    merge_job_batch(table, job_changes if newest is None else job_changes.where(utc_day_number("loaded_at") >= newest))
-    return table.read().drop("_day")
+    new, old = F.col("new.entity_revision"), F.col("old.entity_revision")
+    held = [*(F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in KEY), new.isNull() | (old >= new)]
+    table.add(current_jobs(job_changes).alias("new").join(table.rows().alias("old"), held, "left_anti"))
+    return table.read()
 
 
 def incremental_current_state_merge(spark, sf_dir):

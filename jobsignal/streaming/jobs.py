@@ -66,7 +66,7 @@ def stream_job_state(spark: SparkSession, source: str, root: str, max_files: int
     run_to_end(read_stream(spark, source, "job_changes", max_files).writeStream
                .foreachBatch(lambda batch, _: merge_job_batch(table, batch)),
                os.path.join(root, "_checkpoint_jobs"))
-    return table.read().drop("_day")
+    return table.read()
 
 
 # ---- Children -------------------------------------------------------------------------

@@ -130,11 +130,11 @@ def test_merge_order_replay_and_compaction_change_nothing(spark, sf001):
     even = utc_day_number("loaded_at") % 2 == 0
     for rows in (raw.where(~even), raw.where(even), raw.where(~even)):
         merge_job_batch(table, rows)
-    assert _set(table.read().drop("_day")) == exp
+    assert _set(table.read()) == exp
     table.compact()
-    assert len(table.parts()[1]) == 1 and _set(table.read().drop("_day")) == exp
+    assert len(table.parts()[1]) == 1 and _set(table.read()) == exp
     merge_job_batch(table, raw)
-    assert len(table.parts()[1]) == 2 and _set(table.read().drop("_day")) == exp
+    assert len(table.parts()[1]) == 2 and _set(table.read()) == exp
 
 
 def test_a_second_load_on_the_same_day_is_merged(spark, sf001):
@@ -145,3 +145,17 @@ def test_a_second_load_on_the_same_day_is_merged(spark, sf001):
     root = tempfile.mkdtemp(prefix="merge-day-")
     merge_new_days(spark, raw.where(~late), root)
     assert _set(merge_new_days(spark, raw, root)) == _set(current_jobs(raw))
+
+
+def test_an_earlier_day_that_arrives_second_is_merged(spark, sf001):
+    raw = read_source(spark, sf001, "job_changes")
+    day = utc_day_number("loaded_at")
+    middle = raw.agg(F.percentile_approx(day, 0.5)).first()[0]
+    undated = F.xxhash64("account_id", "job_id", "entity_revision") % 10 == 0
+    raw = raw.withColumn("loaded_at", F.when(~undated, F.col("loaded_at")))
+    root = tempfile.mkdtemp(prefix="merge-earlier-")
+    merge_new_days(spark, raw.where(day > middle), root)
+    assert _set(merge_new_days(spark, raw, root)) == _set(current_jobs(raw))
+    stored = job_state_table(spark, root).rows().count()
+    merge_new_days(spark, raw, root)
+    assert job_state_table(spark, root).rows().count() == stored
