@@ -55,16 +55,16 @@ def tiled_words(doc: np.ndarray, item: np.ndarray, least: int) -> int:
         order = np.argsort(b, kind="stable")
         low, high = np.searchsorted(b[order], a, "left"), np.searchsorted(b[order], a, "right")
         found = []
-        reached: set[tuple[int, int]] = set()
+        last, reached = -1, set()
         for k in np.flatnonzero(high > low).tolist():
-            for j in right[order[low[k] : high[k]]].tolist():
-                i = int(left[k])
-                if (i - 1, j - 1) not in reached:
+            i, starts = int(left[k]), right[order[low[k] : high[k]]].tolist()
+            for j in starts:
+                if last != i - 1 or j - 1 not in reached:
                     n = size
                     while i + n < len(doc) and j + n < len(item) and doc[i + n] == item[j + n] and free[0][i + n] and free[1][j + n]:
                         n += 1
                     found.append((-n, i, j))
-                reached.add((i, j))
+            last, reached = i, set(starts)
         marked = False
         for n, i, j in sorted(found):
             if free[0][i : i - n].all() and free[1][j : j - n].all():
@@ -111,16 +111,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, perce
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words = list(text_words(b.column(1)))
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(map(len, words), pa.int64()), pa.array([np.unique(rolling(w, least)).view(np.int64) for w in words], pa.list_(pa.int64()))], names=["item_id", "item", "n_words", "seeds"])
+            runs = [np.unique(rolling(w, least), return_counts=True) for w in words]
+            seeds, times = (pa.array([r[k].view(np.int64) for r in runs], pa.list_(pa.int64())) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(map(len, words), pa.int64()), seeds, times], names=["item_id", "item", "n_words", "seeds", "times"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")).where("doc_id is not null and text is not null")
     asked = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("item")).where("item_id is not null and item is not null")
-    items = scratch.write(asked.mapInArrow(seed, "item_id long, item string, n_words long, seeds array<long>"), "items")
-    index = items.select("item_id", "n_words", F.explode("seeds").alias("seed"))
+    items = scratch.write(asked.mapInArrow(seed, "item_id long, item string, n_words long, seeds array<long>, times array<long>"), "items")
+    index = items.select("item_id", "n_words", F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("times").alias("times"))))
     held = scratch.write(suspects(texts, BitFilter(index.select("seed")), least).withColumn("row", F.monotonically_increasing_id()), "suspects")
-    # every shared seed covers so many words at most
-    pairs = held.select("row", F.explode("seeds").alias("seed")).join(index, "seed").groupBy("row", "item_id", "n_words").count()
-    pairs = pairs.where(F.col("count") * least * 100 >= F.col("n_words") * percent).select("row", "item_id")
+    # every place of a shared seed in the item covers so many words at most
+    pairs = held.select("row", F.explode("seeds").alias("seed")).join(index, "seed").groupBy("row", "item_id", "n_words").agg(F.sum("times").alias("places"))
+    pairs = pairs.where(F.col("places") * least * 100 >= F.col("n_words") * percent).select("row", "item_id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -62,6 +62,13 @@ def test_leaks(spark, documents, prose):
     assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == [1, 2, 3, 4, 5, 6] and left.count() == 7
 
 
+def test_items_that_repeat_a_phrase_leak(spark, documents, prose):
+    items = [(0, " ".join([prose(5, 600)] * 8)), (1, " ".join([prose(14, 601)] * 7)), (2, "la " * 40)]
+    texts = [prose(100, 10 + k) + " " + item + " " + prose(100, 20 + k) for k, item in items] + [prose(30, 30) + " " + "la " * 20 + prose(30, 31)]
+    found = leaks.benchmark_leaks(documents(texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.item_id, r.coverage) for r in found} == {0: (0, 1.0), 1: (1, 1.0), 2: (2, 1.0)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     r = random.Random(0)
     html = [None, "", "<p>é</p>", "x" * 400_000, "<p>é</p>", "a\r\n\r\nb", *("".join(r.choices("abcdefgh", k=5000)) for _ in range(30))]
