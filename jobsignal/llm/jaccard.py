@@ -93,6 +93,14 @@ def signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, SIGNATURE)
 
 
+def may_match(p: np.ndarray, q: np.ndarray, m: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """Whether points p and q of sets with m and n members allow the wanted similarity.
+
+    Overlap o and sizes m, n are similar enough if 100 o >= percent (m + n - o).
+    """
+    return np.minimum(p, q).sum(1, dtype=np.int64) * (100 + percent) >= percent * (m + n)
+
+
 class Tree:
     """R-tree of points, packed bottom-up: each level's boxes hold the coordinate maxima
     and the least set size of ``LEAF`` boxes of the level below."""
@@ -105,10 +113,7 @@ class Tree:
             self.levels.append((np.maximum.reduceat(p, heads), np.minimum.reduceat(n, heads)))
 
     def pairs(self, other: Tree, percent: int) -> tuple[np.ndarray, np.ndarray]:
-        """Index pairs of points whose overlap bound allows the wanted similarity.
-
-        Overlap o and sizes m, n are similar enough if 100 o >= percent (m + n - o).
-        """
+        """Index pairs of points whose overlap bound allows the wanted similarity."""
         top = max(len(self.levels), len(other.levels))
         mine, its = (t.levels + [t.levels[-1]] * (top - len(t.levels)) for t in (self, other))
         a, b = (x.ravel() for x in np.indices((len(mine[-1][0]), len(its[-1][0]))))
@@ -117,7 +122,7 @@ class Tree:
             keep = np.zeros(len(a), bool)
             for i in range(0, len(a), 8192):
                 x, y = a[i : i + 8192], b[i : i + 8192]
-                keep[i : i + 8192] = np.minimum(p[x], q[y]).sum(1, dtype=np.int64) * (100 + percent) >= percent * (m[x] + n[y])
+                keep[i : i + 8192] = may_match(p[x], q[y], m[x], n[y], percent)
             a, b = a[keep], b[keep]
             if level:
                 a, b = self._below(a, b, level, mine, its)
@@ -173,6 +178,30 @@ def cell_candidates(members: DataFrame, percent: int) -> DataFrame:
     return search_cells(members, CELL_BLOCK, search, "a long, b long")
 
 
+def both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the other columns of ``rows`` (node, ...) for each side, named
+    ..._a and ..._b."""
+    for side in ("a", "b"):
+        named = [F.col(c).alias(f"{c}_{side}") for c in rows.columns if c != "node"]
+        pairs = pairs.join(rows.select(F.col("node").alias(side), *named), side)
+    return pairs
+
+
+def within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose points allow the wanted similarity. ``points``: node,
+    n_shingles, point."""
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if len(b):
+                p, q = (np.stack([np.frombuffer(x.as_buffer(), "<u4") for x in b.column(c)]) for c in ("point_a", "point_b"))
+                m, n = (b.column(c).to_numpy() for c in ("n_shingles_a", "n_shingles_b"))
+                yield b.select(["a", "b"]).filter(pa.array(may_match(p, q, m, n, percent)))
+
+    # a node whose doc_id is repeated has several points
+    return both_sides(pairs, points).mapInArrow(test, "a long, b long").distinct()
+
+
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough, compared in full.
     ``texts``: node, text."""
@@ -188,9 +217,7 @@ def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                     keep.append(100 * both >= percent * (len(s) + len(t) - both))
                 yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    with_a = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return both_sides(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
 def central_neighbours(members: DataFrame) -> DataFrame:
@@ -215,8 +242,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
 
     Equal sets are one node from the start. The first round compares every node
     with the centre of its neighbourhood, so that a large group of near copies is joined
-    by as many comparisons as it has members; the tree then only searches cells that
-    still hold several components.
+    by as many comparisons as it has members; pairs that their points rule out are
+    skipped. The tree then only searches cells that still hold several components.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     sets = scratch.write(signatures(docs, width, percent), "sets")
@@ -231,7 +258,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).where("node is not null").where(wanted.test(F.xxhash64("node")))
     texts = scratch.write(texts, "texts")
 
-    links = scratch.write(similar(central_neighbours(members), texts, width, percent), "links")
+    first = within_bound(central_neighbours(members), points.select("node", "n_shingles", "point"), percent)
+    links = scratch.write(similar(first, texts, width, percent), "links")
     joined = components(links, scratch, "joined")
 
     placed = members.join(joined.withColumnRenamed("id", "node"), "node", "left").select("cell", "node", "in_cell", F.coalesce("component", "node").alias("component"))

@@ -72,6 +72,16 @@ def test_text_groups_of_odd_tables(documents, prose):
     assert sorted(r.doc_id or 0 for r in jaccard.drop_near_duplicates(rows).collect()) == [0, 1, 2]
 
 
+def test_pairs_that_their_counts_rule_out_are_not_compared(documents, prose, monkeypatch):
+    compared, similar = [], jaccard.similar
+    monkeypatch.setattr(jaccard, "similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    start = prose(5, 70)
+    alike = [prose(100, 71) + end for end in ("", " a", " b")]
+    found = jaccard.near_duplicates(documents([start + " " + prose(2, 100 + k) for k in range(60)])).collect()
+    assert compared == [0, 0] and all(r.component_id == r.doc_id for r in found)
+    assert {r.component_id for r in jaccard.near_duplicates(documents(alike)).collect()} == {0} and compared[2] >= 2
+
+
 def test_tree_finds_every_pair_within_its_bound():
     r = np.random.default_rng(0)
     point = r.poisson(3, (150, 24)).astype(np.uint32)
