@@ -22,6 +22,22 @@ from jobsignal.llm.words import MIX, Words, chunks, mixed, ragged, split_words
 FEATURES = 1 << 18
 #: Words in a row that are labelled together; a longer text is several such rows.
 SEQUENCE = 64
+#: Bytes of a word at most, about.
+LONGEST = 64
+
+
+def label_words(data: np.ndarray, rows: np.ndarray) -> Words:
+    """The words to label. A longer run, such as a sentence in a script without spaces, is
+    cut between characters into several, so that all of it counts and it may switch too."""
+    words = split_words(data, rows)
+    parts = -(-(words.end - words.start) // LONGEST)
+    start = np.repeat(words.start, parts) + ragged(np.zeros(len(parts), np.int64), parts) * LONGEST
+    for _ in range(3):  # back to the first byte of a UTF-8 character
+        start -= (data[start] & 0xC0) == 0x80
+    first = np.concatenate([[0], np.cumsum(parts)])
+    end = np.roll(start, -1)
+    end[first[1:] - 1] = words.end
+    return Words(data, start, end, first[words.row_start])
 
 
 def word_features(words: Words, at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,7 +50,7 @@ def word_features(words: Words, at: np.ndarray, hashes: np.ndarray) -> tuple[np.
         size = np.minimum(end - start, n)
         keep = (np.uint64(1) << (size * 8).astype(np.uint64)) - np.uint64(1)
         kinds += [at8[start] & keep, at8[end - size] & keep]
-    grams = np.clip(end - start - 2, 0, 64)
+    grams = np.maximum(end - start - 2, 0)
     inner = at8[ragged(start, grams)] & np.uint64(0xFFFFFF)
     count = len(kinds) + grams
     first = np.concatenate([[0], np.cumsum(count)])
@@ -66,7 +82,7 @@ def train_language_model(labelled: DataFrame, most_documents: int = 1000, epochs
     label = np.searchsorted(langs, rows.lang.to_numpy(str))
     firsts, shift = [np.zeros(1, np.int64)], 0
     for i, _, data, at in chunks(pa.array(rows.text, pa.string())):
-        words = split_words(data, at)
+        words = label_words(data, at)
         feats, first = word_features(words, np.arange(len(words.start)), words.hashes())
         start, size = sequences(words.row_start)
         parts.append(feats)
@@ -92,7 +108,7 @@ def detect_language(docs: DataFrame, model: Chain, langs: list[str]) -> DataFram
         chain = sent.value
         for b in batches:
             for i, j, data, rows in chunks(b.column(1)):
-                words = split_words(data, rows)
+                words = label_words(data, rows)
                 row = words.row_of()
                 mean = np.zeros((j - i, len(langs)))
                 if len(row):

@@ -5,12 +5,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from jobsignal.llm import language, pii, quality
 from jobsignal.llm.crf import Lanes, marginals, viterbi
 from jobsignal.llm.pii_examples import labelled_examples
+from jobsignal.llm.words import chunks
 
 
 def test_chain_decoding_equals_enumeration():
@@ -52,6 +54,23 @@ def test_languages_of_unseen_and_mixed_texts(documents, prose):
     assert language.detect_language(documents([]), model, langs).count() == 0
 
 
+def test_all_of_a_text_without_spaces_counts(documents, prose):
+    known = documents([(k, prose(40, k, (NORTH, SOUTH)[k % 2]).replace(" ", ""), ("north", "south")[k % 2]) for k in range(60)])
+    model, langs = language.train_language_model(known)
+    north, south = (prose(300, 910, x).replace(" ", "") for x in (NORTH, SOUTH))
+    texts = [north[:100] + south[:900] + north[:10], south[:100] + north[:900] + south[:10]]
+    assert [r.lang_pred for r in language.detect_language(documents(texts), model, langs).collect()] == ["south", "north"]
+
+
+def test_long_runs_are_cut_between_characters():
+    text = ["語" * 100 + " ab " + "é" * 33, "", "x" * 64]
+    for _, _, data, rows in chunks(pa.array(text)):
+        words = language.label_words(data, rows)
+    parts = [data[i:j].tobytes().decode() for i, j in zip(words.start, words.end, strict=True)]
+    assert "".join(parts) == "".join(text).replace(" ", "") and max(len(p.encode()) for p in parts) < 68
+    assert words.row_start.tolist() == [0, len(parts) - 1, len(parts) - 1, len(parts)]
+
+
 def test_quality_of_unseen_texts(spark, prose):
     r = random.Random(0)
 
