@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsignal.llm.crf import Chain, Lanes, fit, marginals
-from jobsignal.llm.sample import bounded_sample
+from jobsignal.llm.sample import sample_of_each
 from jobsignal.llm.words import MIX, Words, chunks, mixed, ragged, split_words
 
 FEATURES = 1 << 18
@@ -70,11 +70,12 @@ def sequences(row_start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_language_model(labelled: DataFrame, most_documents: int = 1000, epochs: int = 4) -> tuple[Chain, list[str]]:
-    """Fit on at most ``most_documents`` random rows of ``labelled`` (text, lang). Every word
-    of a document counts as its language. Rows without a text or language are left out;
+    """Fit on at most ``most_documents`` random rows of ``labelled`` (text, lang), or one of
+    each language if there are more languages. They are drawn per language, so that rare
+    ones are learned too. Every word of a document counts as its language. Rows without a text or language are left out;
     without any, the model knows no language."""
     known = labelled.where("text is not null and lang is not null").select(F.lower("text").alias("text"), "lang")
-    rows = bounded_sample(known, most_documents).toPandas()
+    rows = sample_of_each(known, "lang", most_documents)
     langs = sorted(rows.lang.unique())
     if not langs:
         return Chain(np.zeros((FEATURES, 1), np.float32), np.zeros((1, 1))), []

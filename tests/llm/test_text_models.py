@@ -62,6 +62,13 @@ def test_all_of_a_text_without_spaces_counts(documents, prose):
     assert [r.lang_pred for r in language.detect_language(documents(texts), model, langs).collect()] == ["south", "north"]
 
 
+def test_rare_languages_are_learned(documents, prose):
+    rare = [f"rare{k}" for k in range(5)]
+    known = [(k, prose(20, k, NORTH), "north") for k in range(1000)] + [(1000 + k, f"{x} {x}on {x}um", x) for k, x in enumerate(rare)]
+    model, langs = language.train_language_model(documents(known), most_documents=50)
+    assert langs == ["north", *rare]
+
+
 def test_long_runs_are_cut_between_characters():
     text = ["語" * 100 + " ab " + "é" * 33, "", "x" * 64]
     for _, _, data, rows in chunks(pa.array(text)):
