@@ -40,8 +40,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut documents into training sequences of power-of-two lengths."""
-    return packing.pack_documents(docs)
+    """Cut documents into training sequences of power-of-two lengths, equal lengths together."""
+    return packing.in_buckets(packing.pack_documents(docs))
 
 
 STAGES = [

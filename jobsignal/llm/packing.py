@@ -66,7 +66,12 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, longest: int
     return cut_up.select("*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
 
 
+def in_buckets(packed: DataFrame) -> DataFrame:
+    """Sequences of equal length next to each other, for batches of equal length. Rows of
+    a length are dealt over as many tasks as they fill."""
+    return packed.hint("rebalance", "length").sortWithinPartitions("length")
+
+
 def write_buckets(packed: DataFrame, path: str) -> None:
-    """Write sequences as Parquet with one folder per length, for batches of equal
-    length. Rows of a length are dealt over as many files as they fill."""
-    packed.hint("rebalance", "length").write.partitionBy("length").parquet(path)
+    """Write sequences as Parquet with one folder per length."""
+    in_buckets(packed).write.partitionBy("length").parquet(path)

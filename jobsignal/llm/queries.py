@@ -25,8 +25,9 @@ def held_out_fold(column: str, folds: int, fold: int) -> Column:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every piece of every document in its training sequence, with a checksum of its ids."""
-    packed = packing.pack_documents(table(spark, folder, "documents"))
+    """Every piece of every document in its training sequence, equal lengths together, with
+    a checksum of its ids."""
+    packed = packing.in_buckets(packing.pack_documents(table(spark, folder, "documents")))
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 

@@ -2,7 +2,9 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from pyspark.sql import functions as F
+
+from corpus_pipeline import STAGES, pack, run
 
 
 def test_stages_drop_and_clean_what_they_should(spark, documents, prose, tmp_path):
@@ -44,3 +46,9 @@ def test_stages_accept_an_empty_table(spark, documents, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     for _, stage in STAGES:
         assert stage(spark, documents([]), folder).count() == 0
+
+
+def test_sequences_of_equal_length_lie_together(spark, documents, prose):
+    packed = pack(spark, documents([prose(50 + k, k) for k in range(40)]), "")
+    rows = [(r.part, r.length) for r in packed.select(F.spark_partition_id().alias("part"), "length").collect()]
+    assert rows == sorted(rows) and len(set(rows)) > 3
