@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsignal.llm import huffman, jaccard, language, leaks, packing, pii, quality, token_counts, vector_dups, warc
+from jobsignal.llm import alignment, huffman, jaccard, language, leaks, packing, pii, quality, token_counts, vector_dups, warc, wrappers
 from jobsignal.llm.crf import Chain
 from jobsignal.llm.pii_examples import labelled_examples
 from jobsignal.llm.sample import bounded_sample
@@ -100,3 +100,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, also with sentences moved."""
     return leaks.benchmark_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, footers and comments."""
+    return wrappers.main_text(table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document: numbers of tokens, groups and
+    links, a checksum of the groups, and how common the document's links are in the corpus."""
+    aligned = alignment.align_tokenizers(table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
