@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,6 +33,8 @@ WORD = re.compile(r"\S+")
 FEATURES = 1 << 15
 #: Words on either side of one with a digit or sign that are labelled with it.
 AROUND = 5
+#: Words that are labelled at a time.
+PORTION = 20_000
 
 Span = tuple[int, int, str]
 
@@ -56,7 +59,7 @@ def emails(text: str) -> Iterator[Span]:
 def pattern_spans(text: str) -> list[Span]:
     """Start, end and kind of everything that the fixed patterns find."""
     out = list(emails(text))
-    out += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    out += [(*m.span(), "ip") for m in IP.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x.lstrip("0") or "0") < 256 for x in m[0].split("."))]
     for kind, pattern, least, most in (("card", CARD, 14, 19), ("phone", PHONE, 10, 15)):
         for m in pattern.finditer(text):
             digits = NOT_DIGIT.sub("", m[0])
@@ -69,13 +72,19 @@ def joined(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-@lru_cache(maxsize=100_000)
-def shape(word: str) -> str:
+def plain_shape(word: str) -> str:
     """Digits as 0, capitals as X, other letters as x; a long run of letters counts as three."""
-    word = re.sub(r"[^\W\d_]", lambda m: "X" if m[0].isupper() else "x", re.sub(r"[0-9]", "0", word[:64]))
+    word = re.sub(r"[^\W\d_]", lambda m: "X" if m[0].isupper() else "x", re.sub(r"[0-9]", "0", word))
     return re.sub(r"([xX])\1{2,}", r"\1\1\1", word)
 
 
+known_shape = lru_cache(maxsize=100_000)(plain_shape)
+
+
+def shape(word: str) -> str:
+    return known_shape(word) if len(word) < 100 else plain_shape(word)
+
+
 def word_features(words: list[str], i: int) -> list[int]:
     word, n = words[i], len(words)
     own = shape(word)
@@ -90,19 +99,31 @@ def word_features(words: list[str], i: int) -> list[int]:
     return [zlib.crc32(x.encode()) % FEATURES for x in found]
 
 
-def sequences(text: str) -> tuple[list[re.Match], list[tuple[int, int]]]:
-    """Words of a text, and the ranges of them that lie around a digit or an @ or its
-    spelling: no personal data lies outside these."""
-    words = list(WORD.finditer(text))
-    ranges: list[tuple[int, int]] = []
-    for i, w in enumerate(words):
-        if SIGN.search(w[0]):
-            low, high = max(0, i - AROUND), min(len(words), i + AROUND + 1)
-            if ranges and low <= ranges[-1][1]:
-                ranges[-1] = ranges[-1][0], high
+def sequences(text: str) -> Iterator[tuple[list[re.Match], int, int]]:
+    """The words around each digit or @ or its spelling; no personal data lies elsewhere.
+    Of each list, the words from the first number up to the second are to be labelled; the others
+    are their neighbours. Only these words are kept, however long the text is."""
+    recent: deque[re.Match] = deque(maxlen=AROUND + 2)
+    held: list[re.Match] = []
+    first = last = 0
+    low = 0
+    for i, word in enumerate(WORD.finditer(text)):
+        if SIGN.search(word[0]):
+            if held and i - AROUND <= last + AROUND + 1:
+                missing = i - first - len(held)
+                held += list(recent)[len(recent) - missing :]
             else:
-                ranges.append((low, high))
-    return words, ranges
+                if held:
+                    yield held, low, min(len(held), last - first + AROUND + 1)
+                held = list(recent)
+                first, low = i - len(held), max(0, len(held) - AROUND)
+            held.append(word)
+            last = i
+        elif held and i <= last + AROUND + 2:
+            held.append(word)
+        recent.append(word)
+    if held:
+        yield held, low, min(len(held), last - first + AROUND + 1)
 
 
 def train_span_model(examples: DataFrame, most_rows: int = 5000, epochs: int = 8) -> Chain:
@@ -111,18 +132,17 @@ def train_span_model(examples: DataFrame, most_rows: int = 5000, epochs: int = 8
     and the following words of each kind."""
     feats, label, start, size = [], [], [], []
     for text, spans in examples.orderBy(F.xxhash64("text")).limit(most_rows).toPandas()[["text", "spans"]].itertuples(index=False):
-        words, ranges = sequences(text or "")
-        marked = [0] * len(words)
-        for kind, low, high in (x.split(":") for x in (spans or "").split(",") if x):
-            inside = [i for i, w in enumerate(words) if w.start() < int(high) and w.end() > int(low)]
-            for k, i in enumerate(inside):
-                marked[i] = 1 + 2 * KINDS.index(kind) + (k > 0)
-        plain = [w[0] for w in words]
-        for low, high in ranges:
+        for words, first, last in sequences(text or ""):
+            marked = [0] * len(words)
+            for kind, low, high in (x.split(":") for x in (spans or "").split(",") if x):
+                inside = [i for i, w in enumerate(words) if w.start() < int(high) and w.end() > int(low)]
+                for k, i in enumerate(inside):
+                    marked[i] = 1 + 2 * KINDS.index(kind) + (k > 0)
+            plain = [w[0] for w in words]
             start.append(len(label))
-            size.append(high - low)
-            feats += [word_features(plain, i) for i in range(low, high)]
-            label += marked[low:high]
+            size.append(last - first)
+            feats += [word_features(plain, i) for i in range(first, last)]
+            label += marked[first:last]
     if not label:
         return Chain(np.zeros((FEATURES, 9), np.float32), np.zeros((9, 9)))
     width = len(feats[0])
@@ -142,36 +162,48 @@ def plausible(kind: str, value: str) -> bool:
 
 
 def model_spans(texts: list[str], model: Chain) -> list[list[Span]]:
-    """What the model finds in each text; a value that can't be of its kind is left out."""
-    feats, start, size, where = [], [], [], []
+    """What the model finds in each text; a value that can't be of its kind is left out.
+    Words are labelled in portions, so that a long text doesn't fill the memory."""
+    out: list[list[Span]] = [[] for _ in texts]
+    portion, size = [], 0
     for n, text in enumerate(texts):
-        words, ranges = sequences(text)
+        for words, low, high in sequences(text):
+            portion.append((n, words, low, high))
+            size += high - low
+            if size >= PORTION:
+                label(texts, portion, model, out)
+                portion, size = [], 0
+    if portion:
+        label(texts, portion, model, out)
+    return out
+
+
+def label(texts: list[str], portion: list[tuple[int, list[re.Match], int, int]], model: Chain, out: list[list[Span]]) -> None:
+    """Add to ``out`` what the model finds in some sequences of words."""
+    size = np.array([high - low for _, _, low, high in portion])
+    start = np.cumsum(size) - size
+    scores = []
+    for _, words, low, high in portion:
         plain = [w[0] for w in words]
-        for low, high in ranges:
-            start.append(len(feats))
-            size.append(high - low)
-            where.append((n, words[low:high]))
-            feats += [word_features(plain, i) for i in range(low, high)]
-    out: list[list[Span]] = [[] for _ in texts]
-    if not feats:
-        return out
-    labels = viterbi(model.weights[np.array(feats)].sum(1), model.follow, Lanes.of(np.array(start), np.array(size)))
-    for (n, words), first in zip(where, start, strict=True):
-        i = 0
+        for i in range(low, high, PORTION):
+            feats = np.array([word_features(plain, k) for k in range(i, min(high, i + PORTION))])
+            scores.append(model.weights[feats].sum(1))
+    labels = viterbi(np.concatenate(scores), model.follow, Lanes.of(start, size))
+    for (n, words, low, high), first in zip(portion, start.tolist(), strict=True):
+        words, i = words[low:high], 0
         while i < len(words):
             if own := int(labels[first + i]):
                 kind, j = (own - 1) // 2, i + 1
                 while j < len(words) and labels[first + j] == 2 * kind + 2:
                     j += 1
                 value = texts[n][words[i].start() : words[j - 1].end()]
-                low = words[i].start() + len(value) - len(value.lstrip("\"'<"))
+                at = words[i].start() + len(value) - len(value.lstrip("\"'<"))
                 value = value.lstrip("\"'<").rstrip(".,;:!?\"'>")
                 if plausible(KINDS[kind], value):
-                    out[n].append((low, low + len(value), KINDS[kind]))
+                    out[n].append((at, at + len(value), KINDS[kind]))
                 i = j
             else:
                 i += 1
-    return out
 
 
 def all_spans(texts: pa.Array, model: Chain) -> tuple[list[str], list[str]]:

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,34 @@ def test_patterns_equal_their_statement():
         assert pii.joined(pii.pattern_spans(text)) == plain_spans(text), text
     long = "a" * 300_000 + " " + "1" * 300_000 + " " + "+1" * 100_000
     assert pii.pattern_spans(long) == []
+    zeros = "0" * 5000
+    assert pii.joined(pii.pattern_spans(f"{zeros}1.2.3.4 {zeros}256.1.1.1 {zeros}.0.0.0")) == "ip:0:5007,ip:10018:15024"
+
+
+def test_words_around_signs_are_those_of_the_whole_text():
+    r = random.Random(1)
+    for _ in range(500):
+        words = r.choices(["a", "bc", "1", "x@y"], [30, 30, 1, 1], k=r.randint(0, 90))
+        text, near = " ".join(words), set()
+        for i, w in enumerate(words):
+            near |= set(range(i - pii.AROUND, i + pii.AROUND + 1)) if pii.SIGN.search(w) else set()
+        number = {m.start(): i for i, m in enumerate(pii.WORD.finditer(text))}
+        found = []
+        for own, low, high in pii.sequences(text):
+            plain = [w[0] for w in own]
+            for k in range(low, high):
+                i = number[own[k].start()]
+                found.append(i)
+                assert pii.word_features(plain, k) == pii.word_features(words, i)
+        assert found == sorted(near & set(range(len(words))))
+
+
+def test_long_texts_take_little_memory(span_model):
+    text = "word " * 2_000_000 + "call (212) 555-0134 now " + "word " * 2_000_000  # a made-up number
+    tracemalloc.start()
+    assert pii.model_spans([text], span_model) == [[(10_000_005, 10_000_019, "phone")]]
+    assert tracemalloc.get_traced_memory()[1] < len(text) / 2
+    tracemalloc.stop()
 
 
 @pytest.fixture(scope="module")
