@@ -8,6 +8,7 @@ tiles cover enough of the item's words.
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,7 +47,11 @@ def rolling(words: np.ndarray, size: int) -> np.ndarray:
 
 
 def tiled_words(doc: np.ndarray, item: np.ndarray, least: int) -> int:
-    """Words of ``item`` under tiles of at least ``least`` words that ``doc`` has too."""
+    """Words of ``item`` under tiles of at least ``least`` words that ``doc`` has too.
+
+    The longest match is always marked next. Matches are looked up by the hashes of windows that
+    halve from round to round; what an earlier tile leaves of a match waits in line by its own length.
+    """
     free = [np.ones(len(doc), bool), np.ones(len(item), bool)]
     size = max(least, len(item) // 2)
     while True:
@@ -65,14 +70,20 @@ def tiled_words(doc: np.ndarray, item: np.ndarray, least: int) -> int:
                         n += 1
                     found.append((-n, i, j))
             last, reached = i, set(starts)
-        marked = False
-        for n, i, j in sorted(found):
-            if free[0][i : i - n].all() and free[1][j : j - n].all():
+        heapq.heapify(found)
+        while found:
+            n, i, j = heapq.heappop(found)
+            left_over = free[0][i : i - n] & free[1][j : j - n]
+            if left_over.all():
                 free[0][i : i - n] = free[1][j : j - n] = False
-                marked = True
-        if size == least and not marked:
+                continue
+            ends = np.flatnonzero(np.diff(np.concatenate([[False], left_over, [False]])))
+            for low_k, high_k in ends.reshape(-1, 2).tolist():
+                if high_k - low_k >= size:
+                    heapq.heappush(found, (low_k - high_k, i + low_k, j + low_k))
+        if size == least:
             return int((~free[1]).sum())
-        size = max(least, size // 2) if not marked or size > least else least
+        size = max(least, size // 2)
 
 
 def window_hashes(words: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:

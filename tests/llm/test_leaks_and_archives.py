@@ -14,6 +14,7 @@ from jobsignal.llm.store import Scratch
 
 
 def plain_tiling(doc, item, least):
+    """Marks the longest match again and again; of equal ones the first in the document, then in the item."""
     free_d, free_i = [True] * len(doc), [True] * len(item)
     while True:
         best = (0, 0, 0)
@@ -30,16 +31,18 @@ def plain_tiling(doc, item, least):
         free_i[j : j + n] = [False] * n
 
 
-def test_tiles_cover_as_many_words_as_plain_tiling():
+def test_tiles_equal_plain_tiling():
     r = random.Random(0)
-    for _ in range(60):
-        item = [r.randrange(40) for _ in range(r.randint(5, 30))]
-        cuts = sorted(r.sample(range(len(item)), 2))
-        doc = [r.randrange(40) for _ in range(15)] + item[cuts[1] :] + [77] * r.randint(0, 3) + item[: cuts[1]] + [r.randrange(40) for _ in range(9)]
-        got = leaks.tiled_words(np.array(doc, np.uint64), np.array(item, np.uint64), 5)
-        want = plain_tiling(doc, item, 5)
-        # a first halving may tile ties in another order: never less than one shortest tile
-        assert abs(got - want) < 5 and (got >= want or got >= len(item) - 10)
+    for k in range(400):
+        item = [r.randrange(2000) for _ in range(r.randint(5, 40))]
+        if k % 2:  # an item that repeats a phrase
+            at = r.randrange(len(item))
+            item += item[at : at + r.randint(3, 9)]
+        doc = []
+        for _ in range(r.randint(1, 4)):  # parts of the item that overlap, in any order
+            i = r.randrange(len(item))
+            doc += [r.randrange(2000) for _ in range(r.randint(0, 3))] + item[i : i + r.randint(3, 30)]
+        assert leaks.tiled_words(np.array(doc, np.uint64), np.array(item, np.uint64), 5) == plain_tiling(doc, item, 5), (doc, item)
 
 
 def test_leaks(spark, documents, prose):
