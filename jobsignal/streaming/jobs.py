@@ -38,13 +38,26 @@ CHILD_LOGS = (
 )
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Size and time of change of a single file; empty for a folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where)
+    return f"-{status.getLen()}-{status.getModificationTime()}" if status.isFile() else ""
+
+
+def progress(spark: SparkSession, root: str, name: str, *sources: str) -> str:
+    """The stream's checkpoint. Spark remembers files by name, so a single file that a fuller
+    export has replaced gets a new one and is read again; rows that come twice change nothing."""
+    return os.path.join(root, f"_checkpoint_{name}" + "".join(file_stamp(spark, s) for s in sources))
+
+
 def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream a source folder (or a single file) with its declared schema.
 
     The file source watches folders; a single file is read through a glob on
     its own name, which the source accepts.
     """
-    if os.path.isfile(path):
+    if file_stamp(spark, path):
         path = path + "*"
     r = spark.readStream.schema(SCHEMAS[name])
     if max_files:
@@ -65,7 +78,7 @@ def stream_job_state(spark: SparkSession, source: str, root: str, max_files: int
     table = job_state_table(spark, os.path.join(root, "jobs"))
     run_to_end(read_stream(spark, source, "job_changes", max_files).writeStream
                .foreachBatch(lambda batch, _: merge_job_batch(table, batch)),
-               os.path.join(root, "_checkpoint_jobs"))
+               progress(spark, root, "jobs", source))
     return table.read()
 
 
@@ -96,7 +109,7 @@ def stream_child_state(spark: SparkSession, sources: dict[str, str], root: str,
             child_table(spark, root, entity).add(keep_latest(rows, ("account_id", "child_id")))
         batch.unpersist()
 
-    run_to_end(streams.writeStream.foreachBatch(upsert), os.path.join(root, "_checkpoint_children"))
+    run_to_end(streams.writeStream.foreachBatch(upsert), progress(spark, root, "children", *sources.values()))
     out = None
     for entity, _, _ in CHILD_LOGS:
         t = child_table(spark, root, entity).read().select(F.lit(entity).alias("entity"), "*")
@@ -130,7 +143,7 @@ def stream_ui_dedup(spark: SparkSession, source: str, root: str, max_files: int
     out = os.path.join(root, "actions")
     run_to_end(read_stream(spark, source, "ui_actions", max_files).writeStream
                .foreachBatch(lambda batch, _: add_new_actions(batch, out)),
-               os.path.join(root, "_checkpoint_actions"))
+               progress(spark, root, "actions", source))
     return written_actions(spark, out).select(*UI_COLUMNS)
 
 
@@ -148,9 +161,11 @@ def stream_engagement(spark: SparkSession, source: str, cohort_members: DataFram
     def refresh(batch: DataFrame, batch_id: int) -> None:
         add_new_actions(batch, actions)
         own = written_actions(batch.sparkSession, actions).join(batch.select("account_id").distinct(), "account_id", "left_semi")
-        table.add(fe_account_features(own, cfg).withColumn("batch", F.lit(batch_id).cast("long")))
+        # the stream's own numbers start again with a new checkpoint
+        last = table.rows().agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+        table.add(fe_account_features(own, cfg).withColumn("batch", F.lit(last + 1).cast("long")))
 
-    run_to_end(stream.writeStream.foreachBatch(refresh), os.path.join(root, "_checkpoint_engagement"))
+    run_to_end(stream.writeStream.foreachBatch(refresh), progress(spark, root, "engagement", source))
     return table.read().drop("batch", "first_action_date")
 
 

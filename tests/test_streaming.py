@@ -159,3 +159,30 @@ def test_an_earlier_day_that_arrives_second_is_merged(spark, sf001):
     stored = job_state_table(spark, root).rows().count()
     merge_new_days(spark, raw, root)
     assert job_state_table(spark, root).rows().count() == stored
+
+
+def test_a_replaced_export_is_read_again(spark, sf001):
+    """Each source is one file that a fuller export of the same name replaces."""
+    work = tempfile.mkdtemp(prefix="stream-replaced-")
+    names = ("job_changes", "quote_changes", "invoice_changes", "appointment_changes", "estimate_changes", "ui_actions")
+    whole = {n: read_source(spark, sf001, n) for n in names}
+    paths = {n: os.path.join(work, f"{n}.parquet") for n in names}
+
+    def export(part: int) -> None:
+        for n, rows in whole.items():
+            new = os.path.join(work, f"{n}-{part}")
+            rows.where(F.xxhash64("account_id", "entity_revision" if "entity_revision" in rows.columns else "event_name") % 2 <= part).coalesce(1).write.parquet(new)
+            os.replace(next(os.path.join(new, f) for f in os.listdir(new) if f.endswith(".parquet")), paths[n])
+
+    cohort = read_source(spark, sf001, "cohort_members")
+    for part in (0, 1):
+        export(part)
+        jobs = ST.stream_job_state(spark, paths["job_changes"], os.path.join(work, "jobs"))
+        children = ST.stream_child_state(spark, paths, os.path.join(work, "children"))
+        actions = ST.stream_ui_dedup(spark, paths["ui_actions"], os.path.join(work, "actions"))
+        engagement = ST.stream_engagement(spark, paths["ui_actions"], cohort, os.path.join(work, "engagement"))
+        figures = {r["account_id"]: r["fe_total_action_count"] for r in engagement.collect()}
+    assert _set(jobs) == _set(current_jobs(whole["job_changes"]))
+    assert _set(actions) == _set(whole["ui_actions"].distinct())
+    assert _set(children) == _set(ST.stream_child_state(spark, {n: os.path.join(sf001, f"{n}.parquet") for n in names}, os.path.join(work, "fresh")))
+    assert figures == {r["account_id"]: r["fe_total_action_count"] for r in Triage.from_dir(spark, sf001).fe_account.collect()}
