@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 
 from jobsignal import queries
-from jobsignal.plans import incremental, pipeline
+from jobsignal.plans import backfill, incremental, pipeline
 from jobsignal.streaming import jobs as streaming
 
 
@@ -20,4 +20,4 @@ def _public(module) -> dict:
             if f.__module__ == module.__name__ and not n.startswith("_") and _is_job(f)}
 
 
-JOBS = {**_public(queries), **_public(pipeline), **_public(incremental), **_public(streaming)}
+JOBS = {**_public(queries), **_public(pipeline), **_public(backfill), **_public(incremental), **_public(streaming)}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobsignal import config as C
 from jobsignal.functions import norm_status
 from jobsignal.operators.metrics import PROB_COLUMNS, quality_by
+from jobsignal.operators.stats import exact_quantiles
 from jobsignal.sources.cohort import Curated
 from jobsignal.sources.current import job_key
 from jobsignal.sources.readers import Sources
@@ -84,6 +85,13 @@ def lifecycle_stage_times(src: Sources, jobs: DataFrame) -> DataFrame:
         job_key().alias("job_key"), "s.stage_order", "s.stage", "reached_at", days.alias("days_since_created"))
 
 
+def stage_summary(times: DataFrame) -> DataFrame:
+    """Jobs per stage, and the median of their days since creation."""
+    jobs = times.groupBy("stage_order", "stage").agg(F.count("*").alias("jobs"))
+    median = exact_quantiles(times, "stage_order", "days_since_created", [0.5]).select("stage_order", F.col("value").alias("median_days"))
+    return jobs.join(median, "stage_order", "left")
+
+
 def monthly_summary(labels: DataFrame, months: list[datetime]) -> DataFrame:
     """Jobs and money per run_date and category of ``labels`` (run_date, v1_category,
     v1_money_at_risk), with a row for every month and category."""
@@ -133,6 +141,12 @@ def action_outcomes(before: DataFrame, now: DataFrame, old: Curated, new: Curate
         "job_key", "account_id", "cohort_name", "next_action_type", "new_action_type", *_outcomes(), done.alias("action_done"))
 
 
+def outcome_summary(outcomes: DataFrame) -> DataFrame:
+    """Jobs per cohort and recommended action, and the share for which the action was done."""
+    return outcomes.groupBy("cohort_name", "next_action_type").agg(
+        F.count("*").alias("jobs"), F.avg(F.coalesce("action_done", F.lit(False)).cast("double")).alias("share_done"))
+
+
 def model_drift_report(train: DataFrame, new: DataFrame, cohort_members: DataFrame) -> DataFrame:
     """Category mix and mean probabilities of two scoring runs, per cohort and category."""
 

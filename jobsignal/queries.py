@@ -18,22 +18,28 @@ from pyspark.sql import functions as F
 
 from jobsignal.config import DEFAULT, TriageConfig
 from jobsignal.operators import actions as A
+from jobsignal.operators import calibration as CAL
 from jobsignal.operators import features as FE
 from jobsignal.operators import history as H
 from jobsignal.operators import metrics as M
+from jobsignal.operators import payments as PAY
 from jobsignal.operators import profile as P
+from jobsignal.operators import sittings as SIT
 from jobsignal.operators import state as S
 from jobsignal.operators.model import TriageModel, class_weights as _class_weights, fit_scaler, \
     sentinel_fill, standardize, train_classifier as _train
+from jobsignal.operators.rollup import money_rollup as _rollup
 from jobsignal.operators.rules import label_noise as _noise, triage_labels as _labels
+from jobsignal.operators.schedule import appointment_clashes as _clashes
 from jobsignal.operators.selection import Candidate, cross_validate
 from jobsignal.operators.split import stratified_split as _split, with_folds as _with_folds
 from jobsignal.operators.stats import pearson
 from jobsignal.sources import current as CUR
 from jobsignal.sources.cohort import Curated, cohort_filter, curate
 from jobsignal.plans.stages import read_marker, write_marker
-from jobsignal.session import materialize, prepare, side_by_side, source_stamp, workspace
+from jobsignal.session import materialize, prepare, report_path, side_by_side, source_stamp, workspace
 from jobsignal.sources.readers import Sources, load_sources
+from jobsignal.sources.writers import write_table
 
 
 @dataclass
@@ -566,6 +572,50 @@ def collection_priority_by_account(spark, sf_dir):
     return A.collection_priority(A.next_best_action(t.fixture, t.st), t.st)
 
 
+def money_rollup(spark, sf_dir):
+    """Money at risk in total and by trade, cohort, both, and account."""
+    t = _t(spark, sf_dir)
+    return _rollup(S.money_at_risk(t.st), t.cur.cohort_members)
+
+
+def calibrated_confidence(spark, sf_dir):
+    """What the stand-in scores' confidence is worth, learned from the test rows. The fitted
+    function is saved for later scoring; the report ``reliability`` compares both by tenths of confidence."""
+    t = _t(spark, sf_dir).written()
+    model = CAL.fit_calibration(t.fixture_fixed)
+    if model is not None:
+        model.write().overwrite().save(report_path(t.spark, sf_dir, "calibration_model"))
+    scores = CAL.calibrate(t.fixture_fixed, model)
+    write_table(CAL.reliability(scores), report_path(t.spark, sf_dir, "reliability"))
+    return scores.select("job_key", "predicted_category", "confidence", "calibrated_confidence")
+
+
+# ---- Appointments, payments and use of the front end -----------------------------------
+
+def appointment_clashes(spark, sf_dir):
+    """Appointments that overlap, and how many people it would take to keep them all."""
+    return _clashes(_t(spark, sf_dir).cur.appointments)
+
+
+def time_to_payment(spark, sf_dir):
+    """Share of sent invoices still unpaid after so many days, per trade. Also writes the days
+    at which half are paid as the report ``median_days_to_payment``."""
+    t = _t(spark, sf_dir)
+    waits = PAY.invoice_waits(cohort_filter(t.src.invoice_changes, t.cur.cohort_members), t.cur.invoices, t.cfg)
+    curve = materialize(PAY.time_to_payment(waits, t.cur.cohort_members), "time_to_payment")
+    write_table(PAY.median_days(curve, t.cur.cohort_members), report_path(t.spark, sf_dir, "median_days_to_payment"))
+    return curve
+
+
+def ui_sessions(spark, sf_dir):
+    """What users do in one sitting before they send a quote. Also writes, per action category,
+    the share of quote-sending sittings that have it before their first quote, as the report ``before_quotes``."""
+    t = _t(spark, sf_dir)
+    found = materialize(SIT.sittings(t.cur.fe_actions), "sittings")
+    write_table(SIT.before_quotes(found), report_path(t.spark, sf_dir, "before_quotes"))
+    return found.drop("categories_before")
+
+
 # ---- History ------------------------------------------------------------------------
 
 def as_of(t: Triage, at: datetime) -> Triage:
@@ -579,8 +629,11 @@ def change_log_audit(spark, sf_dir):
 
 
 def lifecycle_stage_times(spark, sf_dir):
+    """Also writes jobs and median days per stage as the report ``stage_summary``."""
     t = _t(spark, sf_dir)
-    return H.lifecycle_stage_times(t.src, t.cur.jobs)
+    times = materialize(H.lifecycle_stage_times(t.src, t.cur.jobs), "stage_times")
+    write_table(H.stage_summary(times), report_path(t.spark, sf_dir, "stage_summary"))
+    return times
 
 
 def triage_history(spark, sf_dir):
@@ -596,12 +649,15 @@ def triage_history(spark, sf_dir):
 
 
 def action_outcomes(spark, sf_dir, days: int = 7):
-    """Compares the recommendations of ``days`` days ago with today's."""
+    """Compares the recommendations of ``days`` days ago with today's. Also writes jobs and
+    share done per cohort and action as the report ``outcome_summary``."""
     new = _t(spark, sf_dir)
     old = as_of(new, new.cfg.as_of - timedelta(days=days)).written()
     now = new.written()
     before, after = (A.recommend_next_action(t.fixture, t.st) for t in (old, now))
-    return H.action_outcomes(before, after, old.cur, now.cur)
+    outcomes = materialize(H.action_outcomes(before, after, old.cur, now.cur), "outcomes")
+    write_table(H.outcome_summary(outcomes), report_path(new.spark, sf_dir, "outcome_summary"))
+    return outcomes
 
 
 def model_drift_report(spark, sf_dir, days: int = 7):

@@ -120,6 +120,11 @@ def materialize(df, label: str = "table"):
     return spark.read.parquet(path)
 
 
+def report_path(spark: SparkSession, sf_dir: str, name: str) -> str:
+    """Where the summary ``name`` of a job over ``sf_dir`` is kept, as long as its sources stay as they are."""
+    return os.path.join(workspace(spark, "reports", os.path.abspath(sf_dir), source_stamp(spark, sf_dir)), name)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[T], R], items: Sequence[T], at_once: int = 4) -> list[R]:
     """``work`` of every item, in order. It starts Spark jobs of its own; several run at a
     time, so that one's waits leave no executor idle."""
