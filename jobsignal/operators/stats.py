@@ -56,13 +56,18 @@ def exact_quantiles(df: DataFrame, group_col: str, value_col: str, probs: Sequen
               .groupBy("_g", "_v").agg(F.count("*").alias("_n")))
     cum = running_totals(vals, ["_g"], "_v", ["_n"])
     totals = cum.groupBy("_g").agg(F.max("_n_cum").alias("n_values"))
-    # A value covers the positions from the first to the last of its copies; the few
-    # that hold a wanted position, or its neighbour, are kept.
-    levels = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("quantile")
-    at = F.col("quantile") * (F.col("n_values") - 1)
+    # A value covers the positions from the first to the last of its copies. Only the few
+    # that hold a wanted position, or its neighbour, are kept and copied per level.
+    every = F.array(*[F.lit(float(p)) for p in probs])
+    levels = F.explode(every).alias("quantile")
     first, last = F.col("_n_cum") - F.col("_n"), F.col("_n_cum") - 1
-    held = cum.join(totals, "_g").select("*", levels)
-    held = held.where(((first <= F.floor(at)) & (last >= F.floor(at))) | ((first <= F.ceil(at)) & (last >= F.ceil(at))))
+
+    def holds(level: Column) -> Column:
+        place = level * (F.col("n_values") - 1)
+        return ((first <= F.floor(place)) & (last >= F.floor(place))) | ((first <= F.ceil(place)) & (last >= F.ceil(place)))
+
+    held = cum.join(totals, "_g").where(F.exists(every, holds)).select("*", levels).where(holds(F.col("quantile")))
+    at = F.col("quantile") * (F.col("n_values") - 1)
     low, high, share = F.min("_v"), F.max("_v"), F.first(at - F.floor(at))
     picked = held.groupBy("_g", "quantile").agg((low + share * (high - low)).alias("value"))
     wanted = totals if groups is None else spark.createDataFrame([(g,) for g in groups], ["_g"]).select(

@@ -28,6 +28,7 @@ from jobsignal.operators import sittings as SIT
 from jobsignal.operators import state as S
 from jobsignal.operators.model import TriageModel, class_weights as _class_weights, fit_scaler, \
     sentinel_fill, standardize, train_classifier as _train
+from jobsignal.operators.resubmitted import resubmitted_leads as _resubmitted
 from jobsignal.operators.rollup import money_rollup as _rollup
 from jobsignal.operators.rules import label_noise as _noise, triage_labels as _labels
 from jobsignal.operators.schedule import appointment_clashes as _clashes
@@ -597,6 +598,11 @@ def appointment_clashes(spark, sf_dir):
     return _clashes(_t(spark, sf_dir).cur.appointments)
 
 
+def resubmitted_leads(spark, sf_dir):
+    """Jobs that repeat a request of the two weeks before, so that nobody quotes it twice."""
+    return _resubmitted(_t(spark, sf_dir).cur.jobs)
+
+
 def time_to_payment(spark, sf_dir):
     """Share of sent invoices still unpaid after so many days, per trade. Also writes the days
     at which half are paid as the report ``median_days_to_payment``."""

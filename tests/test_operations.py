@@ -4,6 +4,7 @@ worked out by hand or by comparing all pairs. All rows are made up for the tests
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -43,6 +44,32 @@ def test_clashes_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert {r["appointment_id"]: (r["clash_count"], r["most_at_once"]) for r in got} == want and len(got) == len(want) > 20
 
 
+def test_repeated_requests_equal_a_comparison_of_all_pairs(spark):
+    r, jobs = random.Random(5), []
+    texts = [" ".join(r.sample(["roof", "Fence", "kitchen", "tap", "drain", "wall", "paint", "door", "ÉTAGE"], r.randint(1, 7))) for _ in range(12)]
+    for k in range(150):  # few texts and days, so that requests repeat each other in long chains
+        jobs.append(dict(account=r.choice(["ACC1", "ACC1", "ACC2"]), job_id=k, job_title=r.choice([*texts, None, "!?"]), job_description=r.choice([None, "", "roof. ROOF"]),
+                         job_created_timestamp=r.choice([ago(r.randint(0, 60)), ago(r.random() * 60), None]), customer_id=r.choice([None, 1, 2])))
+    words = [set(re.findall(r"[^\W_]+", f"{j['job_title'] or ''} {j['job_description'] or ''}".lower())) for j in jobs]
+    want = {}
+    for b, own in zip(jobs, words):
+        met = []
+        for a, other in zip(jobs, words):
+            if a["account"] == b["account"] and a["job_created_timestamp"] and b["job_created_timestamp"] and own and other:
+                lag = b["job_created_timestamp"] - a["job_created_timestamp"]
+                first = lag > timedelta(0) or lag == timedelta(0) and a["job_id"] < b["job_id"]
+                same = a["customer_id"] is None or b["customer_id"] is None or a["customer_id"] == b["customer_id"]
+                if first and lag <= timedelta(days=14) and same and len(own & other) * 10 >= len(own | other) * 7:
+                    met.append((a["job_created_timestamp"], a["job_id"], lag.total_seconds() / 3600, len(own & other) / len(own | other)))
+        if met:
+            want[f"{b['account']}|{b['job_id']}"] = min(met)[1:]
+    got = Q._resubmitted(triage(spark, jobs=[job(**j) for j in jobs]).cur.jobs).collect()
+    assert len(got) == len(want) > 30
+    for row in got:
+        first, hours, similarity = want[row["job_key"]]
+        assert row["first_job_key"] == f"{row['account_id']}|{first}" and abs(row["hours_apart"] - hours) < 1e-6 and row["similarity"] == similarity
+
+
 def test_open_invoices_count_as_long_as_they_are_open(spark):
     """Paid after 2, 2 and 10 days; open for 5 and 30 days; the others have no known wait."""
     sent = lambda n, days, paid=None, **kw: invoice(invoice_id=n, issued_timestamp=ago(days), paid_timestamp=paid, **kw)
