@@ -53,6 +53,51 @@ def marginals(emission: np.ndarray, follow: np.ndarray, lanes: Lanes) -> tuple[n
     return out / out.sum(1, keepdims=True), pairs * move
 
 
+def long_marginals(emission: np.ndarray, follow: np.ndarray, row_start: np.ndarray, block: int = 64) -> np.ndarray:
+    """Label probabilities of rows of any length, as forward-backward over each whole row
+    gives them.
+
+    Rows are cut into blocks that are passed through side by side. A first pass finds what each
+    block does to any message; messages then go from block to block, and a second pass starts from them.
+    """
+    parts = -(-np.diff(row_start) // block)
+    heads = np.concatenate([[0], np.cumsum(parts)])
+    inside = np.arange(heads[-1]) - np.repeat(heads[:-1], parts)
+    start = np.repeat(row_start[:-1], parts) + inside * block
+    size = np.minimum(np.repeat(row_start[1:], parts) - start, block)
+    order = np.argsort(-size, kind="stable")
+    lanes, begins = Lanes.of(start, size), (inside == 0)[order]
+    e = np.exp(emission - emission.max(1, keepdims=True))
+    move = np.exp(follow)
+    through = np.zeros((len(size), len(move), len(move)), e.dtype)
+    for t, at in enumerate(lanes.at):
+        n = len(at)
+        step = (through[:n] @ move if t else np.where(begins[:, None, None], np.eye(len(move), dtype=e.dtype), move)) * e[at][:, None]
+        through[:n] = step / step.sum((1, 2), keepdims=True)
+    through = through[np.argsort(order)]
+    into, out_of = np.ones((2, len(size), len(move)), e.dtype)
+    rows = Lanes.of(heads[:-1], parts)
+    for now, later in zip(rows.at, rows.at[1:]):
+        now = now[: len(later)]
+        message = (into[now, None] @ through[now])[:, 0]
+        into[later] = message / message.sum(1, keepdims=True)
+    for now, later in zip(rows.at[-2::-1], rows.at[:0:-1]):
+        message = (through[later] @ out_of[later, :, None])[..., 0]
+        out_of[now[: len(later)]] = message / message.sum(1, keepdims=True)
+    into, out_of = into[order], out_of[order]
+    forward, backward = np.empty_like(e), np.empty_like(e)
+    backward[(start + size - 1)[order]] = out_of
+    before = np.where(begins[:, None], 1, into @ move)
+    for t, at in enumerate(lanes.at):
+        now = (before[: len(at)] @ move if t else before) * e[at]
+        before = forward[at] = now / now.sum(1, keepdims=True)
+    for now, later in zip(lanes.at[-2::-1], lanes.at[:0:-1]):
+        message = (e[later] * backward[later]) @ move.T
+        backward[now[: len(later)]] = message / message.sum(1, keepdims=True)
+    out = forward * backward
+    return out / out.sum(1, keepdims=True)
+
+
 def viterbi(emission: np.ndarray, follow: np.ndarray, lanes: Lanes) -> np.ndarray:
     """The most probable label sequence of every lane; ties go to the smaller label."""
     back: list[np.ndarray] = []

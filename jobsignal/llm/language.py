@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsignal.llm.crf import Chain, Lanes, fit, marginals
+from jobsignal.llm.crf import Chain, fit, long_marginals
 from jobsignal.llm.sample import sample_of_each
 from jobsignal.llm.words import MIX, Words, chunks, mixed, ragged, split_words
 
 FEATURES = 1 << 18
-#: Words in a row that are labelled together; a longer text is several such rows.
+#: Words in a row that are learned from together; when texts are labelled, messages pass between such rows.
 SEQUENCE = 64
 #: Bytes of a word at most, about.
 LONGEST = 64
@@ -119,7 +119,7 @@ def detect_language(docs: DataFrame, model: Chain, langs: list[str]) -> DataFram
                     one[code] = np.arange(len(code))
                     feats, first = word_features(words, one, hashes)
                     emission = np.add.reduceat(chain.weights[feats], first[:-1])[code]
-                    share, _ = marginals(emission, chain.follow.astype(np.float32), Lanes.of(*sequences(words.row_start)))
+                    share = long_marginals(emission, chain.follow.astype(np.float32), words.row_start, SEQUENCE)
                     for k in range(len(langs)):
                         mean[:, k] = np.bincount(row, share[:, k], j - i)
                     mean /= np.maximum(np.diff(words.row_start), 1)[:, None]

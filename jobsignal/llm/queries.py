@@ -27,13 +27,16 @@ def held_out_fold(column: str, folds: int, fold: int) -> Column:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every piece of every document in its training sequence, equal lengths together, with
     a checksum of its ids."""
-    packed = packing.in_buckets(packing.pack_documents(table(spark, folder, "documents")))
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    packed = packing.pack_documents(table(spark, folder, "documents"))
+    # the checksum comes first, so that no ids are shuffled
+    return packing.in_buckets(packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
 
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens of every encoded length, and what a context limit there would keep."""
-    return token_counts.length_histogram(token_counts.length_counts(table(spark, folder, "documents")))
+    # written, as the histogram reads the counts twice and encoding is dear
+    counts = Scratch(spark).write(token_counts.length_counts(table(spark, folder, "documents")), "length-counts")
+    return token_counts.length_histogram(counts)
 
 
 def compressed_token_files(spark: SparkSession, folder: str) -> DataFrame:

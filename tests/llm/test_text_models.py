@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsignal.llm import language, pii, quality
-from jobsignal.llm.crf import Lanes, marginals, viterbi
+from jobsignal.llm.crf import Lanes, long_marginals, marginals, viterbi
 from jobsignal.llm.pii_examples import labelled_examples
 from jobsignal.llm.words import chunks
 
@@ -36,6 +36,16 @@ def test_chain_decoding_equals_enumeration():
     assert pairs == pytest.approx(want_pairs)
 
 
+def test_long_rows_equal_one_pass_over_each():
+    r = np.random.default_rng(1)
+    rows = np.cumsum([0, 0, 1, 7, 8, 9, 40, 0, 16, 3])
+    emission, follow = 3 * r.standard_normal((rows[-1], 3)), 3 * r.standard_normal((3, 3))
+    size = np.diff(rows)
+    whole, _ = marginals(emission, follow, Lanes.of(rows[:-1][size > 0], size[size > 0]))
+    for block in (1, 8, 64):
+        assert long_marginals(emission, follow, rows, block) == pytest.approx(whole)
+
+
 NORTH = ("ka", "lo", "mi", "ter", "an")
 SOUTH = ("sou", "bé", "dri", "pol", "éu")
 
