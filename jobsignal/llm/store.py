@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}"
 
 
+#: Bytes of one Arrow batch between Spark and a Python worker. Both hold several at a time.
+BATCH_BYTES = 8 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Let long rows, such as pairs of whole texts, travel a few at a time. Spark counts the
+    rows of a batch and allows it 64 MB, which takes several times that in memory."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class Scratch:
     """Tables that one run writes, rereads and drops when they are used up."""
 
@@ -41,7 +60,8 @@ class Scratch:
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write once and read back: later steps neither recompute ``df`` nor
         depend on the executors that made it."""
-        df.write.parquet(p := self.path(name))
+        with small_batches(self.spark):
+            df.write.parquet(p := self.path(name))
         return self.spark.read.schema(df.schema).parquet(p)
 
     def drop(self, *names: str) -> None:
