@@ -68,7 +68,7 @@ def shard_bounds(pages: DataFrame, shard_bytes: int) -> np.ndarray:
     return np.unique(ids[np.arange(1, shards) * len(ids) // shards]) if len(ids) else np.zeros(0, np.int64)
 
 
-def write_warc(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", revisit_bytes: int = 0, shard_bytes: int = 256 << 20, file_bytes: int = 1 << 30, scratch: Scratch | None = None) -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z", revisit_bytes: int = 0, shard_bytes: int = 256 << 20, file_bytes: int = 32 << 20, scratch: Scratch | None = None) -> DataFrame:
     """Archive ``pages`` (page_id, url, html) under ``folder``; returns the manifest, one
     row per file: path, shard, file, records, bytes, first_page, last_page.
 

@@ -110,3 +110,14 @@ def test_scratch_drops_its_own_tables_only(spark, tmp_path):
     scratch.write(spark.range(3), "a")
     scratch.drop("a", "other")
     assert scratch.write(spark.range(4), "a").count() == 4
+
+
+def test_files_of_a_large_shard_roll(spark, tmp_path):
+    html = "array_join(transform(sequence(1, 1000), k -> sha2(concat(id, '-', k), 256)), '')"  # hardly compresses
+    pages = spark.range(0, 1200, 1, 8).selectExpr("id as page_id", "'http://a.b/' as url", f"{html} as html")
+    files = warc.write_warc(pages, f"file://{tmp_path}/archive")
+    found = files.orderBy("file").collect()
+    assert [(f.shard, f.file) for f in found] == [(0, 0), (0, 1)] and found[0].last_page + 1 == found[1].first_page
+    assert (30 << 20) < found[0].bytes <= (32 << 20)
+    same = warc.read_warc(files).join(pages, "page_id").where("decode(payload, 'utf-8') = html")
+    assert same.count() == 1200
