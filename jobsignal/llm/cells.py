@@ -34,24 +34,14 @@ def shared_cells(cells: DataFrame) -> DataFrame:
     return found.where("least < most").drop("most")
 
 
-def search_cells(members: DataFrame, block: int, search: Callable[[pa.Table, int], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Call ``search(rows, left)`` for every pair of blocks of every cell.
-
-    ``members``: cell, node, in_cell and what the search needs. ``rows`` is sorted by
-    block; its first ``left`` rows are one block, the others the second, and with
-    ``left == len(rows)`` one block is to be searched in itself. Every pair of rows of a
-    cell meets in exactly one call. Blocks hold about ``block`` rows.
-    """
-    blocks = F.ceil(F.col("in_cell") / block).cast("int")
-    own = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rest = [c for c in members.columns if c not in ("cell", "in_cell")]
-    dealt = dealt.select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", *rest)
+def search_groups(rows: DataFrame, by: list[str], search: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Call ``search`` for every group of two rows or more with equal numbers in ``by``,
+    the first columns of ``rows``. One group at a time is in memory."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, group = [], None
         for b in batches:
-            keys = np.stack([b.column(k).to_numpy() for k in range(3)], 1)
+            keys = np.stack([b.column(k).to_numpy() for k in range(len(by))], 1)
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
             for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
                 if i < j:
@@ -63,14 +53,32 @@ def search_cells(members: DataFrame, block: int, search: Callable[[pa.Table, int
 
     def found(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sum(map(len, held)) > 1:
-            rows = pa.Table.from_batches(held).combine_chunks()
-            if rows["i"][0] != rows["j"][0]:
-                rows = rows.sort_by("own")
-                left = int(np.searchsorted(rows["own"].to_numpy(), rows["i"][0].as_py(), "right"))
-                if 0 < left < len(rows):
-                    yield from search(rows, left)
-            else:
-                yield from search(rows, len(rows))
-
-    by = ["cell", "i", "j"]
-    return dealt.repartition(*by).sortWithinPartitions(*by).mapInArrow(run, schema)
+            yield from search(pa.Table.from_batches(held).combine_chunks())
+
+    return rows.repartition(*by).sortWithinPartitions(*by).mapInArrow(run, schema)
+
+
+def search_cells(members: DataFrame, block: int, search: Callable[[pa.Table, int], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Call ``search(rows, left)`` for every pair of blocks of every cell.
+
+    ``members``: cell, node, in_cell and what the search needs. ``rows`` is sorted by
+    block; its first ``left`` rows are one block, the others the second, and with
+    ``left == len(rows)`` one block is to be searched in itself. Every pair of rows of a
+    cell meets in exactly one call. Blocks hold about ``block`` rows.
+    """
+    blocks = F.ceil(F.col("in_cell") / block).cast("int")
+    own = members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    dealt = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rest = [c for c in members.columns if c not in ("cell", "in_cell")]
+    dealt = dealt.select("cell", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", *rest)
+
+    def both(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        if rows["i"][0] == rows["j"][0]:
+            yield from search(rows, len(rows))
+            return
+        rows = rows.sort_by("own")
+        left = int(np.searchsorted(rows["own"].to_numpy(), rows["i"][0].as_py(), "right"))
+        if 0 < left < len(rows):
+            yield from search(rows, left)
+
+    return search_groups(dealt, ["cell", "i", "j"], both, schema)

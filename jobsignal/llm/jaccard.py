@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobsignal.llm.cells import cell_rows, search_cells, shared_cells
+from jobsignal.llm.cells import cell_rows, search_cells, search_groups, shared_cells
 from jobsignal.llm.components import components
 from jobsignal.llm.filters import BitFilter, without_ids
 from jobsignal.llm.store import Scratch
@@ -101,6 +101,16 @@ def may_match(p: np.ndarray, q: np.ndarray, m: np.ndarray, n: np.ndarray, percen
     return np.minimum(p, q).sum(1, dtype=np.int64) * (100 + percent) >= percent * (m + n)
 
 
+def highest_similarity(mine: tuple, its: tuple, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The similarity that points or boxes x of one level and y of another allow at most."""
+    out = np.zeros(len(x))
+    for i in range(0, len(x), 8192):
+        a, b = x[i : i + 8192], y[i : i + 8192]
+        both = np.minimum(mine[0][a], its[0][b]).sum(1, dtype=np.int64)
+        out[i : i + 8192] = both / (mine[1][a] + its[1][b] - both)
+    return out
+
+
 class Tree:
     """R-tree of points, packed bottom-up: each level's boxes hold the coordinate maxima
     and the least set size of ``LEAF`` boxes of the level below."""
@@ -128,6 +138,34 @@ class Tree:
                 a, b = self._below(a, b, level, mine, its)
         return a, b
 
+    def nearest_ahead(self, percent: int) -> np.ndarray:
+        """For every point the one before it whose bound on the similarity is highest, -1
+        if no bound reaches the wanted one. Each point opens the boxes with the highest
+        bound first and stops when no other box can hold a better one."""
+        points, boxes = self.levels[0], self.levels[1] if len(self.levels) > 1 else None
+        count = len(points[0])
+        best, at = np.full(count, percent / 100), np.full(count, -1)
+        x, box = np.nonzero(np.arange(0, count, LEAF) < np.arange(count)[:, None])
+        reach = highest_similarity(points, boxes, x, box) if boxes else np.ones(len(x))
+        order = np.lexsort((-reach, x))
+        x, box, reach = x[order], box[order], reach[order]
+        turn = np.arange(len(x)) - np.searchsorted(x, x)
+        for k in range(int(turn.max(initial=-1)) + 1):
+            opened = np.flatnonzero(turn == k)
+            opened = opened[(reach[opened] > best[x[opened]]) | ((at[x[opened]] < 0) & (reach[opened] >= best[x[opened]]))]
+            if not len(opened):
+                break
+            one = x[opened]
+            inside = box[opened, None] * LEAF + np.arange(LEAF)
+            row, column = np.nonzero(inside < one[:, None])
+            found = np.full(inside.shape, -1.0)
+            found[row, column] = highest_similarity(points, points, one[row], inside[row, column])
+            top = found.argmax(1)
+            value = found[np.arange(len(one)), top]
+            better = (value > best[one]) | ((at[one] < 0) & (value >= best[one]))
+            best[one[better]], at[one[better]] = value[better], inside[better, top[better]]
+        return at
+
     @staticmethod
     def _below(a: np.ndarray, b: np.ndarray, level: int, mine: list, its: list) -> tuple[np.ndarray, np.ndarray]:
         """Children of the surviving box pairs; a tree that is shallower waits."""
@@ -187,21 +225,6 @@ def both_sides(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs
 
 
-def within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose points allow the wanted similarity. ``points``: node,
-    n_shingles, point."""
-
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            if len(b):
-                p, q = (np.stack([np.frombuffer(x.as_buffer(), "<u4") for x in b.column(c)]) for c in ("point_a", "point_b"))
-                m, n = (b.column(c).to_numpy() for c in ("n_shingles_a", "n_shingles_b"))
-                yield b.select(["a", "b"]).filter(pa.array(may_match(p, q, m, n, percent)))
-
-    # a node whose doc_id is repeated has several points
-    return both_sides(pairs, points).mapInArrow(test, "a long, b long").distinct()
-
-
 def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets are similar enough, compared in full.
     ``texts``: node, text."""
@@ -220,15 +243,39 @@ def similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
     return both_sides(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
-def central_neighbours(members: DataFrame) -> DataFrame:
-    """For each node, one neighbour to try first: a, b. The text that a group of near
-    copies derives from shares the most cells with them, so every cell puts its most
-    shared node forward, and a node takes the one that most of its cells put forward."""
+def neighbourhoods(members: DataFrame) -> DataFrame:
+    """Deal the nodes out for their first search: node, centre. The text that a group of
+    near copies derives from shares the most cells with them, so every cell puts its most
+    shared node forward, and a node joins the one that most of its cells put forward."""
     shared = members.groupBy("node").agg(F.sum("in_cell").alias("shared"))
     ranked = members.join(shared, "node")
-    centre = ranked.groupBy("cell").agg(F.max(F.struct("shared", "node")).alias("top")).select("cell", F.col("top.node").alias("b"))
-    votes = members.join(centre, "cell").where("node <> b").groupBy("node", "b").count()
-    return votes.groupBy(F.col("node").alias("a")).agg(F.expr("max_by(b, struct(count, -b))").alias("b"))
+    top = ranked.groupBy("cell").agg(F.max(F.struct("shared", "node")).alias("top")).select("cell", F.col("top.node").alias("centre"))
+    votes = members.join(top, "cell").where("node <> centre").groupBy("node", "centre").count()
+    return votes.groupBy("node").agg(F.expr("max_by(centre, struct(count, -centre))").alias("centre"))
+
+
+def nearest_neighbours(near: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """For each node the neighbour that the tree of its neighbourhood finds nearest: a, b.
+
+    ``near``: node, centre; ``points``: node, n_shingles, point. A large neighbourhood is
+    cut into blocks that all hold its centre. A node looks only among those listed before
+    it, the centre first, so that links lead to the centre and never in a circle.
+    """
+    blocks = near.groupBy("centre").agg(F.ceil(F.count("*") / CELL_BLOCK).cast("int").alias("blocks"))
+    dealt = near.join(blocks, "centre").select("centre", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), "node")
+    centres = blocks.select("centre", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("centre").alias("node"))
+    rows = dealt.union(centres).join(points, "node").select("centre", "block", "node", "n_shingles", "point")
+
+    def search(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        node, size = rows["node"].to_numpy(), rows["n_shingles"].to_numpy()
+        order = np.lexsort((node, size, node != rows["centre"][0].as_py()))
+        point = np.stack([np.frombuffer(x.as_buffer(), "<u4") for x in rows["point"].chunk(0)])
+        at = Tree(point[order], size[order]).nearest_ahead(percent)
+        a, b = node[order[at >= 0]], node[order[at[at >= 0]]]
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    # a node whose doc_id is repeated has several points
+    return search_groups(rows, ["centre", "block"], search, "a long, b long").where("a <> b").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch: Scratch | None = None) -> DataFrame:
@@ -240,10 +287,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
     reach. Null, empty and blank texts link with nothing. Rows with equal doc_id count
     as one document. A row with a null doc_id is returned with a null component_id.
 
-    Equal sets are one node from the start. The first round compares every node
-    with the centre of its neighbourhood, so that a large group of near copies is joined
-    by as many comparisons as it has members; pairs that their points rule out are
-    skipped. The tree then only searches cells that still hold several components.
+    Equal sets are one node from the start. In the first round, a tree for each
+    neighbourhood finds the nearest point of every node, so that a large group of near
+    copies is joined by as many comparisons as it has members. In the second, trees find
+    all possible pairs in the cells that still hold several components.
     """
     scratch = scratch or Scratch(docs.sparkSession)
     sets = scratch.write(signatures(docs, width, percent), "sets")
@@ -258,7 +305,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, scratch:
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string")).where("node is not null").where(wanted.test(F.xxhash64("node")))
     texts = scratch.write(texts, "texts")
 
-    first = within_bound(central_neighbours(members), points.select("node", "n_shingles", "point"), percent)
+    near = scratch.write(neighbourhoods(members), "neighbourhoods")
+    first = nearest_neighbours(near, points.select("node", "n_shingles", "point"), percent)
     links = scratch.write(similar(first, texts, width, percent), "links")
     joined = components(links, scratch, "joined")
 

@@ -52,7 +52,9 @@ def texts(prose):
     return out + [prose(n, 300 + n) for n in range(5, 40)] + [prose(n, 300 + n) + " end" for n in range(5, 40)]
 
 
-def test_text_groups_equal_brute_force(documents, texts):
+@pytest.mark.parametrize("block", [2048, 8])
+def test_text_groups_equal_brute_force(documents, texts, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "CELL_BLOCK", block)
     sets = [shingles(t) for t in texts]
     links = [(i, j) for i, j in itertools.combinations(range(len(texts)), 2) if similar(sets[i], sets[j])]
     want = groups(range(len(texts)), links)
@@ -94,6 +96,32 @@ def test_tree_finds_every_pair_within_its_bound():
         assert got == set(zip(*(x.tolist() for x in np.nonzero(bound * 175 >= 75 * (size[:, None] + size[None, :n]))), strict=True))
 
 
+@pytest.mark.parametrize("count", [1, 2, 31, 32, 33, 150])
+def test_tree_finds_the_nearest_point_ahead(count):
+    r = np.random.default_rng(count)
+    point = r.poisson(3, (count, 24)).astype(np.uint32)
+    point[count // 2 :] = point[: count - count // 2] + (r.random((count - count // 2, 24)) < 0.2)
+    size = point.sum(1).astype(np.int64)
+    both = np.minimum(point[:, None], point[None]).sum(2)
+    likeness = np.tril(both / (size[:, None] + size[None] - both), -1)
+    for percent in (75, 95):
+        best = likeness.max(1)
+        at = jaccard.Tree(point, size).nearest_ahead(percent)
+        assert ((at >= 0) == (best * 100 >= percent)).all()
+        assert (likeness[np.arange(count), at] == best)[at >= 0].all() and (at < np.arange(count)).all()
+
+
+def test_near_copies_are_joined_through_their_centre(documents, prose, monkeypatch):
+    monkeypatch.setattr(jaccard, "CELL_BLOCK", 8)
+    compared, similar = [], jaccard.similar
+    monkeypatch.setattr(jaccard, "similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    base = prose(400, 9).split()
+    copies = [" ".join([*base[: 9 * k], f"new{k}", *base[9 * k + 1 :]]) for k in range(1, 41)]
+    found = jaccard.near_duplicates(documents([" ".join(base), *copies])).collect()
+    assert {r.component_id for r in found} == {0}
+    assert compared == [40, 0]  # one pair for each copy, and nothing left for the second round
+
+
 @pytest.mark.parametrize("block", [1024, 4])
 def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dups, "BUCKET_BLOCK", block)
