@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsignal.llm.filters import BitFilter
@@ -24,6 +24,9 @@ from jobsignal.llm.words import MIX, chunks, mixed, split_words
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = 32
 
+#: Items that one copy of a document is compared with.
+ITEM_BLOCK = 1000
+
 BACK = np.uint64(pow(int(MIX), -1, 1 << 64))
 
 
@@ -108,6 +111,45 @@ def suspects(docs: DataFrame, seeds: BitFilter, least: int) -> DataFrame:
     return docs.mapInArrow(look, "doc_id long, text string, seeds array<long>")
 
 
+def candidates(held: DataFrame, index: DataFrame, least: int, percent: int) -> DataFrame:
+    """Documents and items that may leak: row, item_id. ``held``: row, seed; ``index``:
+    item_id, n_words, seed, times.
+
+    Every place of a shared seed in an item covers ``least`` words at most, so a leak takes
+    a number of places. Fewer than that can't make one: so many of an item's seeds, those
+    in the most documents, are left out, and phrases that everyone uses pair nothing.
+    """
+    known = index.join(held.groupBy("seed").agg(F.count("*").alias("holders")), "seed")
+    commonest = Window.partitionBy("item_id", "n_words").orderBy(F.desc("holders"), "seed").rowsBetween(Window.unboundedPreceding, 0)
+    telling = known.withColumn("places", F.sum("times").over(commonest)).where(F.col("places") * least * 100 >= F.col("n_words") * percent)
+    return held.join(telling.select("seed", "item_id"), "seed").select("row", "item_id").distinct()
+
+
+def compare(held: DataFrame, pairs: DataFrame, items: DataFrame, least: int, percent: int) -> DataFrame:
+    """Tile each document with its items: doc_id, item_id, coverage. A document travels once
+    for every ``ITEM_BLOCK`` items, ahead of them. ``held``: row, doc_id, text; ``pairs``:
+    row, item_id; ``items``: item_id, item."""
+    blocks = pairs.groupBy("row").agg(F.ceil(F.count("*") / ITEM_BLOCK).cast("int").alias("blocks"))
+    heads = held.join(blocks, "row").select("row", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(None).cast("long").alias("item_id"), "doc_id", "text")
+    block = F.pmod(F.xxhash64("item_id"), "blocks").cast("int").alias("block")
+    asked = pairs.join(blocks, "row").join(items, "item_id").select("row", block, "item_id", F.lit(None).cast("long"), "item")
+
+    def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc, doc_id, seeds = np.zeros(0, np.uint64), None, np.zeros(0, np.uint64)
+        for b in batches:
+            found = []
+            for item_id, own_id, words in zip(b.column(2).to_pylist(), b.column(3).to_pylist(), text_words(b.column(4)), strict=True):
+                if item_id is None:
+                    doc, doc_id, seeds = words.copy(), own_id, np.unique(rolling(words, least))
+                elif np.isin(rolling(words, least), seeds).sum() * least * 100 >= len(words) * percent:
+                    found.append((doc_id, item_id, tiled_words(doc, words, least) / len(words)))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=["doc_id", "item_id", "coverage"])
+
+    order = ["row", "block", "item_id"]  # a document has no item_id and comes first
+    return heads.union(asked).repartition("row", "block").sortWithinPartitions(*order).mapInArrow(tile, "doc_id long, item_id long, coverage double")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, percent: int = 75, scratch: Scratch | None = None) -> DataFrame:
     """Leaked items per document of ``docs`` (doc_id, text): doc_id, item_id (the item of
     ``benchmark`` (item_id, text) with the largest coverage, then the least id), coverage
@@ -131,19 +173,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, perce
     items = scratch.write(asked.mapInArrow(seed, "item_id long, item string, n_words long, seeds array<long>, times array<long>"), "items")
     index = items.select("item_id", "n_words", F.inline(F.arrays_zip(F.col("seeds").alias("seed"), F.col("times").alias("times"))))
     held = scratch.write(suspects(texts, BitFilter(index.select("seed")), least).withColumn("row", F.monotonically_increasing_id()), "suspects")
-    # every place of a shared seed in the item covers so many words at most
-    pairs = held.select("row", F.explode("seeds").alias("seed")).join(index, "seed").groupBy("row", "item_id", "n_words").agg(F.sum("times").alias("places"))
-    pairs = pairs.where(F.col("places") * least * 100 >= F.col("n_words") * percent).select("row", "item_id")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, len(batch), 256):
-                b = batch.slice(k, 256)
-                share = [tiled_words(d, i, least) / len(i) for d, i in zip(text_words(b.column(2)), text_words(b.column(3)), strict=True)]
-                yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(share, pa.float64())], names=["doc_id", "item_id", "coverage"])
-
-    both = pairs.join(held.select("row", "doc_id", "text"), "row").join(items.select("item_id", "item"), "item_id")
-    tiled = both.select("doc_id", "item_id", "text", "item").mapInArrow(compare, "doc_id long, item_id long, coverage double")
+    pairs = scratch.write(candidates(held.select("row", F.explode("seeds").alias("seed")), index, least, percent), "pairs")
+    tiled = compare(held.select("row", "doc_id", "text"), pairs, items.select("item_id", "item"), least, percent)
     best = F.max(F.struct("coverage", (-F.col("item_id")).alias("other"))).alias("best")
     leaked = tiled.where(F.col("coverage") * 100 >= percent).groupBy("doc_id").agg(best, F.countDistinct("item_id").alias("n_items"))
     return leaked.select("doc_id", (-F.col("best.other")).alias("item_id"), "best.coverage", "n_items")

@@ -65,6 +65,22 @@ def test_leaks(spark, documents, prose):
     assert sorted(r.doc_id for r in left.where("doc_id is not null").collect()) == [1, 2, 3, 4, 5, 6] and left.count() == 7
 
 
+def test_a_document_is_sent_once_for_many_items(spark, documents, prose, monkeypatch):
+    monkeypatch.setattr(leaks, "ITEM_BLOCK", 40)
+    items = [(k, f"they all start with these words word{k} " + prose(13, 700 + k)) for k in range(100)]
+    texts = [" ".join(text for _, text in items), "they all start with these words " + prose(50, 8), items[3][1]]
+    sent, tiles = [], leaks.compare
+
+    def watched(held, pairs, *rest):
+        sent.append({r.row: r["count"] for r in pairs.groupBy("row").count().collect()})
+        return tiles(held, pairs, *rest)
+
+    monkeypatch.setattr(leaks, "compare", watched)
+    found = leaks.benchmark_leaks(documents(texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: (r.item_id, r.n_items) for r in found} == {0: (0, 100), 2: (3, 1)}
+    assert sorted(sent[0].values()) == [1, 100]  # the common opening pairs nothing
+
+
 def test_items_that_repeat_a_phrase_leak(spark, documents, prose):
     items = [(0, " ".join([prose(5, 600)] * 8)), (1, " ".join([prose(14, 601)] * 7)), (2, "la " * 40)]
     texts = [prose(100, 10 + k) + " " + item + " " + prose(100, 20 + k) for k, item in items] + [prose(30, 30) + " " + "la " * 20 + prose(30, 31)]
