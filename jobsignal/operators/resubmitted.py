@@ -25,20 +25,26 @@ def text_words() -> Column:
 
 
 def similar_texts(texts: DataFrame, tenths: int) -> DataFrame:
-    """Pairs of texts of one account that share ``tenths`` tenths of their words and are at most
-    one span apart: account_id, text, other (the later one, or the same), similarity.
+    """Pairs of different texts of one account that share ``tenths`` tenths of their words and are
+    at most one span apart: account_id, text, other (the later one), similarity.
 
     ``texts``: account_id, span, text, words. So similar a text must have a word in common
-    within the first words of both: those beyond the share that may differ.
+    within the first words of both: those beyond the share that may differ. Texts meet there by
+    their number of words and a bitmap of them only; what the bitmaps leave gets its words back.
     """
-    n = F.size("words")
+    n, differ = F.size("words"), 10 - tenths
     first = F.slice("words", 1, n - F.expr(f"(size(words) * {tenths} + 9) div 10").cast("int") + 1)
-    rows = texts.select("account_id", "span", "text", "words", F.explode(first).alias("word"))
+    bits = F.expr("aggregate(words, 0L, (bits, word) -> bits | shiftleft(1L, cast(pmod(xxhash64(word), 64) as int)))")
+    rows = texts.select("account_id", "span", "text", n.alias("n"), bits.alias("bits"), F.explode(first).alias("word"))
     earlier = rows.withColumn("span", F.explode(F.array("span", F.col("span") + 1))).alias("a")
+    # a bit that only one text has stands for at least one word that only it has
+    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     both = earlier.join(rows.alias("b"), ["account_id", "span", "word"]).where(
-        (F.size("a.words") * 10 >= F.size("b.words") * tenths) & (F.size("b.words") * 10 >= F.size("a.words") * tenths))
-    pairs = both.groupBy("account_id", F.col("a.text").alias("text"), F.col("b.text").alias("other")).agg(
-        F.any_value("a.words").alias("own"), F.any_value("b.words").alias("words"))
+        (F.col("a.text") != F.col("b.text")) & (F.col("a.n") * 10 >= F.col("b.n") * tenths) & (F.col("b.n") * 10 >= F.col("a.n") * tenths)
+        & (apart * (10 + tenths) <= (F.col("a.n") + F.col("b.n")) * differ))
+    pairs = both.select("account_id", F.col("a.text").alias("text"), F.col("b.text").alias("other")).distinct()
+    words = texts.groupBy("account_id", "text").agg(F.any_value("words").alias("words"))
+    pairs = pairs.join(words.withColumnRenamed("words", "own"), ["account_id", "text"]).join(words.withColumnRenamed("text", "other"), ["account_id", "other"])
     shared = F.size(F.array_intersect("own", "words"))
     pairs = pairs.withColumn("shared", shared).withColumn("all", F.size("own") + F.size("words") - F.col("shared"))
     return pairs.where(F.col("shared") * 10 >= F.col("all") * tenths).select("account_id", "text", "other", (F.col("shared") / F.col("all")).alias("similarity"))
@@ -55,7 +61,7 @@ def resubmitted_leads(jobs: DataFrame, days: int = 14, tenths: int = 7) -> DataF
     words = text_words()
     leads = jobs.where("job_created_timestamp is not null").select(
         "account_id", "job_id", "customer_id", F.unix_micros("job_created_timestamp").alias("at"), words.alias("words")).where(F.size("words") > 0)
-    leads = materialize(leads.withColumn("text", F.sha2(F.concat_ws(" ", "words"), 256)).withColumn("span", F.floor(F.col("at") / F.lit(width))), "leads")
+    leads = materialize(leads.withColumn("text", F.unhex(F.sha2(F.concat_ws(" ", "words"), 256))).withColumn("span", F.floor(F.col("at") / F.lit(width))), "leads")
     texts = leads.groupBy("account_id", "span", "text").agg(F.any_value("words").alias("words"))
     pairs = materialize(similar_texts(texts, tenths), "similar_texts")
 
@@ -69,7 +75,9 @@ def resubmitted_leads(jobs: DataFrame, days: int = 14, tenths: int = 7) -> DataF
                           F.struct("at", "job_id").alias("lead"), nobody.alias("later"), F.lit(None).cast("double").alias("similarity"))
     # the window of a job begins in the span before its own and ends in its own
     starts = F.array(*[F.named_struct(F.lit("span"), span, F.lit("from"), start) for span, start in ((F.col("span") - 1, F.col("at") - width), (F.col("span"), F.col("span") * width))])
-    asked = leads.withColumnRenamed("text", "other").join(pairs, ["account_id", "other"]).withColumn("who", F.explode(looks_under))
+    later = leads.drop("words")
+    asked = later.withColumnRenamed("text", "other").join(pairs, ["account_id", "other"]).drop("other").unionByName(
+        later.withColumn("similarity", F.lit(1.0))).withColumn("who", F.explode(looks_under))
     asked = asked.select("account_id", "text", "who", F.struct("at", "job_id").alias("later"), "similarity", nobody.alias("lead"), F.inline(starts))
     back = Window.partitionBy("account_id", "text", "who", "span").orderBy(F.desc("from"), F.col("lead").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     met = reduce(DataFrame.unionByName, [points, asked]).withColumn("first", F.last("lead", ignorenulls=True).over(back))

@@ -15,6 +15,7 @@ from jobsignal.operators import calibration as CAL
 from jobsignal.operators import history as H
 from jobsignal.operators import payments as PAY
 from jobsignal.operators import schedule
+from jobsignal.operators.resubmitted import similar_texts
 from jobsignal.operators.rollup import money_rollup
 from jobsignal.operators.sittings import before_quotes, sittings
 from jobsignal.session import prepare, report_path
@@ -70,6 +71,18 @@ def test_repeated_requests_equal_a_comparison_of_all_pairs(spark):
         assert row["first_job_key"] == f"{row['account_id']}|{first}" and abs(row["hours_apart"] - hours) < 1e-6 and row["similarity"] == similarity
 
 
+def test_similar_texts_are_the_different_ones_that_share_enough_words(spark):
+    """Texts of 1 to 90 words, some of them longer than the bitmap, against a comparison of all pairs."""
+    r = random.Random(8)
+    texts = [[f"w{k}" for k in r.sample(range(100), r.choice([1, 3, 10, 90]))] for _ in range(20)]
+    texts += [[w for w in words if r.random() < 0.9] + [f"x{r.randint(0, 9)}" for _ in range(len(words) // 10)] for words in texts for _ in range(3)]
+    texts = [sorted(set(words)) for words in texts if words]
+    df = spark.createDataFrame([("A", 0, k, words) for k, words in enumerate(texts)], "account_id string, span long, text int, words array<string>")
+    pairs = similar_texts(df, 7)
+    want = {(a, b) for a, x in enumerate(texts) for b, y in enumerate(texts) if a != b and len(set(x) & set(y)) * 10 >= len(set(x) | set(y)) * 7}
+    assert {(p["text"], p["other"]) for p in pairs.collect()} == want and len(want) > 50
+
+
 def test_open_invoices_count_as_long_as_they_are_open(spark):
     """Paid after 2, 2 and 10 days; open for 5 and 30 days; the others have no known wait."""
     sent = lambda n, days, paid=None, **kw: invoice(invoice_id=n, issued_timestamp=ago(days), paid_timestamp=paid, **kw)
