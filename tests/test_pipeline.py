@@ -111,3 +111,11 @@ def test_end_to_end_deliverable(spark, sf001):
     rerun = TriageRun(spark, sf001, root=run.root)
     rerun.end_to_end()
     assert rerun.runner.ran == []
+
+
+def test_labels_reach_the_matrix_without_a_join(spark, sf001):
+    t = Triage.from_dir(spark, sf001).written()
+    plan = t.matrix._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == Triage.from_dir(spark, sf001).fe_account._jdf.queryExecution().optimizedPlan().toString().count("Join ") + 1
+    want = {r["job_key"]: (r["noisy_category"], r["target"], float(r["v1_money_at_risk"])) for r in t.noisy.collect()}
+    assert {r["job_key"]: (r["v1_category"], r["target"], r["v1_money_at_risk"]) for r in t.matrix.collect()} == want
