@@ -113,6 +113,14 @@ def test_end_to_end_deliverable(spark, sf001):
     assert rerun.runner.ran == []
 
 
+def test_job_state_is_built_once_for_all_stages(spark, sf001, tmp_path):
+    run = TriageRun(spark, sf001, root=str(tmp_path / "run"))
+    run.features()
+    run.recommendation(run.fixture(), "actions")
+    assert run.runner.ran.count("job_state") == 1
+    assert not {"job_title", "job_description", "job_text"} & set(run.runner.table("job_state").columns)
+
+
 def test_labels_reach_the_matrix_without_a_join(spark, sf001):
     t = Triage.from_dir(spark, sf001).written()
     plan = t.matrix._jdf.queryExecution().optimizedPlan().toString()
