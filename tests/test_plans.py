@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from jobsignal.catalog import JOBS
+from jobsignal.session import prepare
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
              "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -21,3 +22,11 @@ def test_plan_has_no_udf_or_cross_pairing(spark, sf001, name):
     plan = JOBS[name](spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans a {node}"
+
+
+def test_tasks_take_small_parts_of_a_shuffle(spark):
+    """Whatever the caller's session says: rows of keys and flags unpack to ten times their size."""
+    other = spark.newSession()
+    other.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    assert prepare(other).conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    assert other.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "64m"
