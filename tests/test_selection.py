@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobsignal import queries as Q
+from jobsignal.config import DEFAULT
 from jobsignal.operators import history as H
 from jobsignal.operators.metrics import quality_by
-from jobsignal.operators.split import with_folds
+from jobsignal.operators.split import stratified_split, with_folds
 
 
 def test_folds_hold_equal_parts_of_every_category(spark):
@@ -23,6 +25,27 @@ def test_folds_hold_equal_parts_of_every_category(spark):
     assert {c: sorted(n) for c, n in per.items()} == {"Cold": [13, 13, 14], "Urgent": [1, 1], "NoAction": [19, 20, 20]}
 
 
+def test_split_flags_are_set_without_joining_rows_by_key(spark):
+    """Made-up jobs: 101 of two categories, and one without a key."""
+    rows = [(f"A|{k}", "Cold" if k < 41 else "Urgent") for k in range(101)] + [(None, "Urgent")]
+    split = stratified_split(spark.createDataFrame(rows, "job_key string, noisy_category string"))
+    got = {r["job_key"]: r["in_test"] for r in split.collect()}
+
+    def place(key):
+        return hashlib.md5(f"{DEFAULT.split_salt}|{key}".encode()).hexdigest()[:8], key
+
+    cold = sorted((k for k, c in rows if c == "Cold"), key=place)
+    assert [k for k in cold if got[k]] == cold[:int(DEFAULT.test_share * 41 + 0.5)]
+    assert len(got) == 102 and got[None] is None
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = stratified_split(spark.createDataFrame(rows, "job_key string, noisy_category string"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
+
+
 def test_metrics_per_group(spark):
     """Group a ranks three of four pairs right for both classes; group b has one class only."""
     rows = [("a", "Urgent", "Urgent", 0.1, 0.9), ("a", "Urgent", "Cold", 0.6, 0.4), ("a", "Cold", "Urgent", 0.5, 0.5),
