@@ -48,3 +48,15 @@ def test_axes_are_a_rotation_without_narrow_ones(spark):
     axes = M.principal_axes(df, "v", 4)
     assert np.allclose(axes.T @ axes, np.eye(4))
     assert (x @ axes).var(axis=0).min() > 0.1
+
+
+def test_moments_come_from_one_vector_per_row(spark):
+    """Nulls count as 0, or -1 in days; a constant column keeps scale 1, and so does a table without rows."""
+    cols = ["days_since_created", "amount", "same"]
+    df = spark.createDataFrame([(None, 4.0, 0.1), (3.0, None, 0.1), (4.0, 5.0, 0.1)], "days_since_created double, amount double, same double")
+    means, scales = M.vector_moments(M.assembled(df, cols), cols)
+    assert np.allclose([means[c] for c in cols], [2, 3, 0.1])
+    assert np.allclose([scales[c] for c in cols], [np.std([-1, 3, 4]), np.std([4, 0, 5]), 1])
+    z = np.array([r["_features"].toArray() for r in M.scaled(M.assembled(df, cols), cols, means, scales).collect()])
+    assert np.allclose(z.mean(axis=0), 0) and np.allclose(z.std(axis=0), [1, 1, 0])
+    assert M.fit_scaler(df.limit(0), cols) == (dict.fromkeys(cols, 0.0), dict.fromkeys(cols, 1.0))
